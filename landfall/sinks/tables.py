@@ -146,7 +146,7 @@ def append_new(
     existing = table_schema(spark, path)
     if existing is not None:
         held = spark.read.schema(existing).parquet(path).select(*key)
-        rows = rows.join(held, list(key), "left_anti")
+        rows = rows.join(held, list(key), "left_anti").select(*rows.columns)
     pending = rows.checkpoint(eager=True)
     write_table(pending, path, "append", partition_columns, codec, merge_schema=merge_schema)
     return pending
@@ -171,9 +171,9 @@ def compact_table(
     cols = list(partition_columns)
     new_path = new_path or f"{path.rstrip('/')}-compacted-{uuid.uuid4().hex[:8]}"
     table = spark.read.schema(schema).parquet(path)
-    stats = table.groupBy(*cols).agg(
+    stats = table.select(*cols, F.col("_metadata.file_path").alias("_file")).groupBy(*cols).agg(
         F.count(F.lit(1)).alias("_rows"),
-        F.count_distinct(F.input_file_name()).alias("_files"),
+        F.count_distinct("_file").alias("_files"),
     )
     plan = stats.select(
         *cols, F.least(F.col("_files"), F.ceil(F.col("_rows") / F.lit(target_rows_per_file))).alias("_slots")
