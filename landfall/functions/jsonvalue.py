@@ -1,13 +1,14 @@
 """Strict JSON parsing and the text form of top-level JSON fields.
 
 Payloads are schemaless JSON, kept as a ``VARIANT``.  ``try_parse_json``
-alone accepts trailing text (``{"a":1} x``), so a payload counts as JSON
-only when two more checks hold: wrapped in ``[...]`` it is an array of
-exactly one element, and wrapped as the value of ``{"v": ...}`` it still
-parses.  Empty or blank text, ``NaN``, single quotes, trailing commas,
-leading zeros and several concatenated values all fail.  With
-``spark.sql.variant.allowDuplicateKeys`` on, a repeated key keeps its last
-value.
+alone accepts some trailing text (``{"a":1} x``), so a payload counts as
+JSON only when two cheap streaming counts also hold: ``[`` text ``,0]`` and
+``[0,`` text ``]`` are both arrays of exactly two elements.  The first
+rejects anything after the value that closes or breaks the array; the
+second rejects text that holds more than one value.  Empty or blank text,
+``NaN``, single quotes, trailing commas, leading zeros and several
+concatenated values all fail.  With ``spark.sql.variant.allowDuplicateKeys``
+on, a repeated key keeps its last value.
 """
 
 from __future__ import annotations
@@ -20,9 +21,9 @@ INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 def parse_strict(text: Column) -> Column:
     """The payload as a VARIANT when it is exactly one JSON value, else NULL."""
-    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    wrapped = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
-    return F.when(single & wrapped, F.try_parse_json(text))
+    value_then_zero = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    zero_then_value = F.json_array_length(F.concat(F.lit("[0,"), text, F.lit("]"))) == 2
+    return F.when(value_then_zero & zero_then_value, F.try_parse_json(text))
 
 
 def json_kind(text: Column) -> Column:

@@ -106,20 +106,21 @@ def land_all_streams(spark: SparkSession, tables_dir: str) -> DataFrame:
             if (cfg.compression_type or "snappy") in ("gzip", "snappy", "lz4", "zstd", "uncompressed") else "snappy"
         try:
             if fields:
-                landed, dead = landing.land_transactions(
-                    spark, topic_log, table, f"{root}/{cfg.stream_name}/dead_letters", [cfg.topic],
-                    cfg.consumer_group, fields, codec)
-                counts = landed.select(F.col("kafka_topic").alias("topic"), F.col("kafka_partition").alias("partition"),
-                                       F.lit(1).alias("_landed"), F.lit(0).alias("_dead")).unionByName(
-                    dead.select("topic", "partition", F.lit(0).alias("_landed"), F.lit(1).alias("_dead")))
+                landing.land_transactions(spark, topic_log, table, f"{root}/{cfg.stream_name}/dead_letters",
+                                          [cfg.topic], cfg.consumer_group, fields, codec)
             else:
-                landed = landing.land_raw(spark, topic_log, table, cfg.consumer_group, codec)
-                counts = landed.select(F.col("kafka_topic").alias("topic"), F.col("kafka_partition").alias("partition"),
-                                       F.lit(1).alias("_landed"), F.lit(0).alias("_dead"))
+                landing.land_raw(spark, topic_log, table, cfg.consumer_group, codec)
         except Exception as exc:
             print(f"stream {cfg.stream_name} failed: {exc}")
             continue
-        per_partition = counts.groupBy("topic", "partition").agg(
+        landed = spark.read.parquet(table).select(
+            F.col("kafka_topic").alias("topic"), F.col("kafka_partition").alias("partition"),
+            F.lit(1).alias("_landed"), F.lit(0).alias("_dead"))
+        if fields:
+            landed = landed.unionByName(
+                spark.read.parquet(f"{root}/{cfg.stream_name}/dead_letters").select(
+                    "topic", "partition", F.lit(0).alias("_landed"), F.lit(1).alias("_dead")))
+        per_partition = landed.groupBy("topic", "partition").agg(
             F.count(F.lit(1)).alias("records"), F.sum("_landed").cast("long").alias("landed"),
             F.sum("_dead").cast("long").alias("dead_letters"),
         )

@@ -19,8 +19,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from landfall.operators.payload import PARTITION_COLUMNS, classify_transactions, dead_letters, landed_rows
 from landfall.operators.records import neutral_records, raw_records, shard_neutral_rows
-from landfall.session import shared_dir
-from landfall.sinks.tables import append_new, path_exists, write_table
+from landfall.sinks.tables import Appended, append_new, path_exists, write_table
 from landfall.sources.schemas import LANDED_ROWS, NEUTRAL_ROWS, RAW_KAFKA_ROWS
 from landfall.sources.tables import LANDED_KEY, RECORD_KEY
 
@@ -53,7 +52,7 @@ def stored_progress(spark: SparkSession, table: str) -> DataFrame | None:
 
 
 def land_raw(spark: SparkSession, log: DataFrame, table: str, app_id: str, codec: str = "zstd",
-             by_day: bool = False) -> DataFrame:
+             by_day: bool = False, keep_rows: bool = False) -> Appended:
     """Land every distinct non-tombstone record in the six-column raw table.
 
     Payloads are never parsed, so no record is rejected for its content.
@@ -65,7 +64,7 @@ def land_raw(spark: SparkSession, log: DataFrame, table: str, app_id: str, codec
     if by_day:
         rows = rows.withColumn("landing_day", F.to_date("kafka_timestamp").cast("string"))
         cols = ["landing_day"]
-    written = append_new(rows, table, LANDED_KEY, cols, codec)
+    written = append_new(rows, table, LANDED_KEY, cols, codec, keep_rows=keep_rows)
     store_progress(log, table, app_id)
     return written
 
@@ -79,23 +78,28 @@ def land_transactions(
     app_id: str,
     fields: Sequence[str] = PARTITION_COLUMNS,
     codec: str = "zstd",
-) -> tuple[DataFrame, DataFrame]:
+    keep_rows: bool = False,
+) -> tuple[Appended, Appended]:
     """Land JSON records partitioned by their field values; failures become dead letters.
 
     One read and one parse feed both writes: the classified records are
-    checkpointed once, then split into landed rows and dead letters.
-    Returns the rows appended to each table.
+    persisted once (recomputed from the immutable log if an executor is
+    lost), then split into landed rows and dead letters.
     """
     fields = list(fields)
-    shared_dir(spark)
-    classified = classify_transactions(log, topics, fields).drop("_doc").checkpoint(eager=True)
-    landed = append_new(landed_rows(classified, fields), table, LANDED_KEY, fields, codec, merge_schema=True)
-    dead = append_new(dead_letters(classified), dead_letter_table, DEAD_LETTER_KEY, (), codec)
+    classified = classify_transactions(log, topics, fields).drop("_doc").persist()
+    try:
+        landed = append_new(landed_rows(classified, fields), table, LANDED_KEY, fields, codec, merge_schema=True,
+                            keep_rows=keep_rows)
+        dead = append_new(dead_letters(classified), dead_letter_table, DEAD_LETTER_KEY, (), codec,
+                          keep_rows=keep_rows)
+    finally:
+        classified.unpersist()
     store_progress(log.where(F.col("topic").isin(list(topics))), table, app_id)
     return landed, dead
 
 
-def land_neutral(spark: SparkSession, log: DataFrame, table: str, app_id: str, codec: str = "zstd") -> DataFrame:
+def land_neutral(spark: SparkSession, log: DataFrame, table: str, app_id: str, codec: str = "zstd") -> Appended:
     """Land every distinct non-tombstone record in the broker-neutral raw table."""
     written = append_new(neutral_records(log), table, NEUTRAL_KEY, (), codec)
     store_progress(log, table, app_id)
@@ -109,7 +113,7 @@ def shard_progress(rows: DataFrame) -> DataFrame:
 
 
 def land_shards(spark: SparkSession, shards: DataFrame, table: str, codec: str = "zstd",
-                after: DataFrame | None = None) -> DataFrame:
+                after: DataFrame | None = None, keep_rows: bool = False) -> Appended:
     """Land exported shard records in the broker-neutral table, each record once.
 
     ``after`` optionally holds the last sequence number landed per shard
@@ -127,7 +131,7 @@ def land_shards(spark: SparkSession, shards: DataFrame, table: str, codec: str =
         )
         rows = rows.join(stored, ["stream_topic", "stream_partition"], "left") \
             .where(F.col("_after").isNull() | newer).drop("_after")
-    written = append_new(rows, table, NEUTRAL_KEY, (), codec)
+    written = append_new(rows, table, NEUTRAL_KEY, (), codec, keep_rows=keep_rows)
     all_rows = spark.read.schema(NEUTRAL_ROWS).parquet(table)
     shard_progress(all_rows).write.mode("append").parquet(progress_path(table))
     return written
@@ -153,8 +157,8 @@ def catch_up(spark: SparkSession, log: DataFrame, table: str, dead_letter_table:
     again right away, it appends nothing.
     """
     landed, _ = land_transactions(spark, log.where(F.col("topic") == F.lit(topic)), table, dead_letter_table,
-                                  [topic], app_id, fields, codec)
-    return landed
+                                  [topic], app_id, fields, codec, keep_rows=True)
+    return landed.rows
 
 
 def backfill_range(spark: SparkSession, log: DataFrame, table: str, start: str, end: str,

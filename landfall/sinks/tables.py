@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -126,6 +126,15 @@ def read_back(spark: SparkSession, path: str, schema: StructType | None = None)
     return reader.parquet(path)
 
 
+class Appended:
+    """What an idempotent append wrote: the row count, and the rows when kept."""
+
+    def __init__(self, metrics: dict, rows: DataFrame | None) -> None:
+        self.metrics = metrics
+        self.count = int(metrics.get("rows", 0))
+        self.rows = rows
+
+
 def append_new(
     rows: DataFrame,
     path: str,
@@ -133,23 +142,34 @@ def append_new(
     partition_columns: Sequence[str] = (),
     codec: str = "zstd",
     merge_schema: bool = False,
-) -> DataFrame:
+    keep_rows: bool = False,
+    metrics: dict[str, F.Column] | None = None,
+) -> Appended:
     """Append only rows whose key the table does not hold yet: an idempotent append.
 
-    Returns the rows that were appended, materialised by a reliable
-    checkpoint first, so the answer does not change once they are in the
-    table.  Redelivered or replayed records, and records a crashed run wrote
-    before its progress was stored, are skipped by the anti-join on the key.
+    Redelivered or replayed records, and records a crashed run wrote before
+    its progress was stored, are skipped by an anti-join on the key.  The
+    count comes from an observed metric of the write itself.  With
+    ``keep_rows`` the pending rows are first materialised by a reliable
+    checkpoint, so they can be returned after they are in the table.
     """
     spark = rows.sparkSession
-    shared_dir(spark)
     existing = table_schema(spark, path)
     if existing is not None:
         held = spark.read.schema(existing).parquet(path).select(*key)
         rows = rows.join(held, list(key), "left_anti").select(*rows.columns)
-    pending = rows.checkpoint(eager=True)
-    write_table(pending, path, "append", partition_columns, codec, merge_schema=merge_schema)
-    return pending
+    if keep_rows:
+        shared_dir(spark)
+        rows = rows.checkpoint(eager=True)
+    seen = Observation()
+    observed = [F.count(F.lit(1)).alias("rows"), *[c.alias(n) for n, c in (metrics or {}).items()]]
+    write_table(rows.observe(seen, *observed), path, "append", partition_columns, codec, merge_schema=merge_schema)
+    try:
+        metrics = dict(seen.get)
+    except Exception:
+        # Adaptive execution skips an empty rebalanced write, and its metrics with it.
+        metrics = rows.agg(*observed).first().asDict()
+    return Appended(metrics, rows if keep_rows else None)
 
 
 def compact_table(

@@ -78,8 +78,8 @@ def test_raw_landing_is_idempotent(spark, tables):
 
     log = read_table(spark, tables, "topic_log")
     table = f"{run_dir(spark, 'raw-twice')}/table"
-    first = land_raw(spark, log, table, "tests").count()
-    second = land_raw(spark, log, table, "tests").count()
+    first = land_raw(spark, log, table, "tests").count
+    second = land_raw(spark, log, table, "tests").count
     back = spark.read.parquet(table)
     assert second == 0
     assert back.count() == first == back.select("kafka_topic", "kafka_partition", "kafka_offset").distinct().count()
