@@ -19,7 +19,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from landfall.operators.payload import PARTITION_COLUMNS, classify_transactions, dead_letters, landed_rows
 from landfall.operators.records import neutral_records, raw_records, shard_neutral_rows
-from landfall.sinks.tables import Appended, append_new, path_exists, write_table
+from landfall.sinks.tables import SPARK_CODECS, Appended, append_new, path_exists, write_table
 from landfall.sources.schemas import LANDED_ROWS, NEUTRAL_ROWS, RAW_KAFKA_ROWS
 from landfall.sources.tables import LANDED_KEY, RECORD_KEY
 
@@ -132,8 +132,13 @@ def land_shards(spark: SparkSession, shards: DataFrame, table: str, codec: str =
         rows = rows.join(stored, ["stream_topic", "stream_partition"], "left") \
             .where(F.col("_after").isNull() | newer).drop("_after")
     written = append_new(rows, table, NEUTRAL_KEY, (), codec, keep_rows=keep_rows)
-    all_rows = spark.read.schema(NEUTRAL_ROWS).parquet(table)
-    shard_progress(all_rows).write.mode("append").parquet(progress_path(table))
+    positions = spark.read.schema(NEUTRAL_ROWS).parquet(table).select(
+        "stream_topic", "stream_partition", "stream_offset")
+    if after is not None:
+        positions = positions.unionByName(after.select(
+            F.col("stream_name").alias("stream_topic"), F.col("shard_id").alias("stream_partition"),
+            F.col("sequence_number").alias("stream_offset")))
+    shard_progress(positions).write.mode("append").parquet(progress_path(table))
     return written
 
 
@@ -193,7 +198,7 @@ def backfill_range(spark: SparkSession, log: DataFrame, table: str, start: str,
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         (spark.read.schema(schema).parquet(staging).write.mode("overwrite")
-         .option("compression", "none" if codec == "uncompressed" else codec)
+         .option("compression", SPARK_CODECS.get(codec, codec))
          .partitionBy("landing_day").parquet(table))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)

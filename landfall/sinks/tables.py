@@ -19,6 +19,8 @@ from landfall.session import shared_dir
 WRITE_MODES = {"append": "append", "overwrite": "overwrite", "error_if_exists": "errorifexists",
                "ignore": "ignore"}
 CODECS = ("gzip", "snappy", "lz4", "zstd", "uncompressed")
+# Parquet codec names Spark writes for each setting; lz4 is the standard (raw) LZ4 codec.
+SPARK_CODECS = {"gzip": "gzip", "snappy": "snappy", "lz4": "lz4_raw", "zstd": "zstd", "uncompressed": "none"}
 DEFAULT_MAX_RECORDS_PER_FILE = 5_000_000
 
 
@@ -51,15 +53,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def table_schema(spark: SparkSession, path: str) -> StructType | None:
-    """The union schema of an existing Parquet table, or None when there is none."""
+    """The union schema of an existing Parquet table, or None when there is none.
+
+    Partition values are read as text, as they were written: type inference
+    would turn ``transaction_date=2024-03-01`` into a date.
+    """
     if not path_exists(spark, path):
         return None
+    key = "spark.sql.sources.partitionColumnTypeInference.enabled"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "false")
     try:
         return spark.read.option("mergeSchema", "true").parquet(path).schema
     except Exception as exc:
         if "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None
         raise
+    finally:
+        spark.conf.set(key, previous)
 
 
 def check_schema_change(existing: StructType | None, incoming: StructType, mode: str,
@@ -108,7 +119,7 @@ def write_table(
     data = df.hint("rebalance", *partition_columns) if partition_columns else df
     writer = (
         data.write.mode(spark_mode)
-        .option("compression", "none" if codec == "uncompressed" else codec)
+        .option("compression", SPARK_CODECS.get(codec, codec))
         .option("maxRecordsPerFile", max_records_per_file)
     )
     if partition_columns:
@@ -205,7 +216,7 @@ def compact_table(
         salted.repartition(*[F.col(c) for c in cols], F.col("_slot"))
         .drop("_slots", "_slot")
         .write.mode("errorifexists")
-        .option("compression", "none" if codec == "uncompressed" else codec)
+        .option("compression", SPARK_CODECS.get(codec, codec))
         .partitionBy(*cols)
         .parquet(new_path)
     )
