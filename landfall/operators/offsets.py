@@ -58,6 +58,20 @@ def start_positions(markers: DataFrame, listing: DataFrame, app_id: str, topic:
     )
 
 
+def read_from_positions(log: DataFrame, positions: DataFrame) -> DataFrame:
+    """Records at or after each partition's start offset, as a restarted reader sees them.
+
+    ``positions`` has one row per (topic, partition) with ``start_offset``
+    (see :func:`start_positions`); partitions without a position are not read.
+    """
+    starts = positions.select(*PARTITION_KEY, "start_offset")
+    return (
+        log.join(starts, PARTITION_KEY, "inner")
+        .where(F.col("offset") >= F.col("start_offset"))
+        .drop("start_offset")
+    )
+
+
 def txn_versions(landed: DataFrame, app_id: str) -> DataFrame:
     """One marker per landed topic partition: ``{app_id}-{partition}`` and the last offset."""
     return landed.groupBy("kafka_topic", "kafka_partition").agg(F.max("kafka_offset").alias("version")).select(

@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.functions.headers import present_entries
 from landfall.functions.jsonvalue import field, json_kind, parse_strict, variant_kind
 from landfall.functions.text import lossy_text
 from landfall.operators.records import drop_tombstones
@@ -211,7 +210,6 @@ __all__ = [
     "partition_skew",
     "payload_field_inventory",
     "payload_size_quantiles",
-    "present_entries",
     "schema_drift_report",
     "top_level_fields",
     "topic_compaction_view",

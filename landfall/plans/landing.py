@@ -6,6 +6,8 @@ in a fresh sub-folder per run, so a job never touches an earlier run's files.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from landfall.sinks.tables import SchemaChangeRefused, codec_for, read_back, wri
 from landfall.sources.schemas import NEUTRAL_ROWS, RAW_KAFKA_ROWS
 from landfall.sources.tables import read_table
 
+LOG = logging.getLogger(__name__)
 DEAD_LETTER_COLUMNS = ["topic", "partition", "offset", "timestamp", "value", "reason", "field",
                        "error_class", "error_kind"]
 
@@ -64,6 +67,29 @@ def daily_currency_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def conform_transactions(spark: SparkSession, tables_dir: str, stream: str = "payments-typed-transactions",
+                         version: int = 1) -> DataFrame:
+    """Land transactions in their declared types, violations as dead letters; report each record.
+
+    Conforming records go to a typed table (laid out by transaction_date),
+    violating ones to a dead-letter table as Serialization / TypeConversion;
+    the answer is read back from both tables.
+    """
+    prepare(spark)
+    fields = load_declared(spark, read_table(spark, tables_dir, "declared_fields"), stream, version)
+    root = run_dir(spark, "typed")
+    table, dead = f"{root}/table", f"{root}/dead_letters"
+    partition_by = ["transaction_date"] if any(f.path == "transaction_date" for f in fields) else []
+    landing.land_typed(spark, _log(spark, tables_dir), table, dead, TRANSACTIONS, fields, partition_by)
+    ok = spark.read.parquet(table).select(
+        "topic", "partition", "offset", F.lit(True).alias("valid"),
+        F.lit(None).cast("string").alias("violation_field"), F.lit(None).cast("string").alias("violation_kind"))
+    bad = read_back(spark, dead).select(
+        "topic", "partition", "offset", F.lit(False).alias("valid"),
+        F.col("field").alias("violation_field"), F.col("reason").alias("violation_kind"))
+    return ok.unionByName(bad)
+
+
 def land_neutral_records(spark: SparkSession, tables_dir: str, app_id: str = "neutral-ingest") -> DataFrame:
     """Land every record in the broker-neutral table (text coordinates, raw bytes)."""
     table = f"{run_dir(spark, 'neutral')}/table"
@@ -102,16 +128,15 @@ def land_all_streams(spark: SparkSession, tables_dir: str) -> DataFrame:
         topic_log = log.where(F.col("topic") == cfg.topic)
         fields = list(cfg.partition_columns or [])
         table = f"{root}/{cfg.stream_name}/table"
-        codec = codec_for(cfg.enable_compression, cfg.compression_type) \
-            if (cfg.compression_type or "snappy") in ("gzip", "snappy", "lz4", "zstd", "uncompressed") else "snappy"
         try:
+            codec = codec_for(cfg.enable_compression, cfg.compression_type)
             if fields:
                 landing.land_transactions(spark, topic_log, table, f"{root}/{cfg.stream_name}/dead_letters",
                                           [cfg.topic], cfg.consumer_group, fields, codec)
             else:
                 landing.land_raw(spark, topic_log, table, cfg.consumer_group, codec)
-        except Exception as exc:
-            print(f"stream {cfg.stream_name} failed: {exc}")
+        except Exception:
+            LOG.exception("stream %s failed; the other streams go on", cfg.stream_name)
             continue
         landed = spark.read.parquet(table).select(
             F.col("kafka_topic").alias("topic"), F.col("kafka_partition").alias("partition"),

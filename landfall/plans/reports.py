@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.operators import audits, monitoring, offsets, payload, profiling, records, schema
+from landfall.operators.scans import offset_chunk, ordered_rank
 from landfall.session import prepare
 from landfall.sources.tables import read_partitions, read_table
 from landfall.sources.tables import scan_topic as scan_topic_records
@@ -99,6 +100,14 @@ def start_positions(spark: SparkSession, tables_dir: str, app_id: str = LANDING_
                                    _read(spark, tables_dir, "partition_listing"), app_id, topic, policy)
 
 
+def topic_scan_from_positions(spark: SparkSession, tables_dir: str, app_id: str = LANDING_APP,
+                              topic: str = TRANSACTIONS, policy: str = "earliest") -> DataFrame:
+    """Records of ``topic`` a restarted application reads: each partition from its start position."""
+    positions = offsets.start_positions(_read(spark, tables_dir, "offset_markers"),
+                                        _read(spark, tables_dir, "partition_listing"), app_id, topic, policy)
+    return offsets.read_from_positions(scan_topic_records(_log(spark, tables_dir), topic), positions)
+
+
 def txn_versions(spark: SparkSession, tables_dir: str, app_id: str = LANDING_APP) -> DataFrame:
     """One progress marker per landed partition, derived from the landed table."""
     return offsets.txn_versions(_read(spark, tables_dir, "landed_rows"), app_id)
@@ -158,8 +167,6 @@ def bounded_batches(spark: SparkSession, tables_dir: str, max_records: int = 500
     partition, offset) order; batch ``b`` holds positions ``b*N+1 .. (b+1)*N``.
     One row per batch and partition with the offset range it reads.
     """
-    from landfall.operators.scans import offset_chunk, ordered_rank
-
     recs = _log(spark, tables_dir).select("topic", "partition", "offset").distinct() \
         .withColumn("_chunk", offset_chunk(F.col("offset")))
     ranked = ordered_rank(recs, [], ["topic", "partition", "_chunk"], ["offset"], "_pos")

@@ -51,6 +51,29 @@ def stored_progress(spark: SparkSession, table: str) -> DataFrame | None:
     return spark.read.parquet(path).groupBy("app_id", "topic", "partition").agg(F.max("version").alias("version"))
 
 
+def pending_records(spark: SparkSession, log: DataFrame, table: str, app_id: str) -> DataFrame:
+    """Log records above the progress ``app_id`` stored with ``table``; all records before any.
+
+    Markers are stored only after a run's rows are written, so every record
+    at or below a partition's marker is in the table already.  Records above
+    it may still be there (a run that stopped after writing and before
+    storing its marker); the idempotent append skips those.
+    """
+    progress = stored_progress(spark, table)
+    if progress is None:
+        return log
+    done = progress.where(F.col("app_id") == F.lit(app_id)).select("topic", "partition",
+                                                                   F.col("version").alias("_done"))
+    return (
+        log.join(done, ["topic", "partition"], "left")
+        .where(F.col("_done").isNull() | (F.col("offset") > F.col("_done")))
+        .drop("_done")
+    )
+
+
+RAW_RANGE = (["kafka_topic", "kafka_partition"], "kafka_offset")
+
+
 def land_raw(spark: SparkSession, log: DataFrame, table: str, app_id: str, codec: str = "zstd",
              by_day: bool = False, keep_rows: bool = False) -> Appended:
     """Land every distinct non-tombstone record in the six-column raw table.
@@ -59,12 +82,12 @@ def land_raw(spark: SparkSession, log: DataFrame, table: str, app_id: str, codec
     With ``by_day`` the table is laid out by the UTC day of the record time,
     which lets a backfill replace a time range without rewriting the rest.
     """
-    rows = raw_records(log)
+    rows = raw_records(pending_records(spark, log, table, app_id))
     cols = []
     if by_day:
         rows = rows.withColumn("landing_day", F.to_date("kafka_timestamp").cast("string"))
         cols = ["landing_day"]
-    written = append_new(rows, table, LANDED_KEY, cols, codec, keep_rows=keep_rows)
+    written = append_new(rows, table, LANDED_KEY, cols, codec, keep_rows=keep_rows, ranged_by=RAW_RANGE)
     store_progress(log, table, app_id)
     return written
 
@@ -87,21 +110,59 @@ def land_transactions(
     lost), then split into landed rows and dead letters.
     """
     fields = list(fields)
-    classified = classify_transactions(log, topics, fields).drop("_doc").persist()
+    pending = pending_records(spark, log, table, app_id)
+    classified = classify_transactions(pending, topics, fields).drop("_doc").persist()
     try:
         landed = append_new(landed_rows(classified, fields), table, LANDED_KEY, fields, codec, merge_schema=True,
-                            keep_rows=keep_rows)
+                            keep_rows=keep_rows, ranged_by=RAW_RANGE)
         dead = append_new(dead_letters(classified), dead_letter_table, DEAD_LETTER_KEY, (), codec,
-                          keep_rows=keep_rows)
+                          keep_rows=keep_rows, ranged_by=(["topic", "partition"], "offset"))
     finally:
         classified.unpersist()
     store_progress(log.where(F.col("topic").isin(list(topics))), table, app_id)
     return landed, dead
 
 
+def land_typed(
+    spark: SparkSession,
+    log: DataFrame,
+    table: str,
+    dead_letter_table: str,
+    topic: str,
+    fields: Sequence,
+    partition_columns: Sequence[str] = (),
+    codec: str = "zstd",
+) -> tuple[Appended, Appended]:
+    """Land JSON object records in their declared types; violating records become dead letters.
+
+    ``fields`` is the declared schema (see :func:`landfall.operators.schema.load_declared`).
+    A record conforms when no declared field is missing while required, of
+    the wrong JSON kind, or out of range; the rest are dead letters of class
+    Serialization / TypeConversion naming the first violating field.
+    """
+    from landfall.operators.profiling import json_objects
+    from landfall.operators.schema import conformance, conformed_columns
+
+    objects = json_objects(log.where(F.col("topic") == F.lit(topic)), "timestamp", "timestampType")
+    bad_field, bad_kind = conformance(F.col("doc"), fields)
+    checked = objects.withColumn("field", bad_field).withColumn("_kind", bad_kind).persist()
+    try:
+        typed = checked.where(F.col("field").isNull()).select(
+            "topic", "partition", "offset", "timestamp", *conformed_columns(F.col("doc"), fields))
+        landed = append_new(typed, table, RECORD_KEY, partition_columns, codec, merge_schema=True)
+        letters = checked.where(F.col("field").isNotNull()).select(
+            "topic", "partition", "offset", "timestamp", "value", F.col("_kind").alias("reason"), "field",
+            F.lit("Serialization").alias("error_class"), F.lit("TypeConversion").alias("error_kind"))
+        dead = append_new(letters, dead_letter_table, DEAD_LETTER_KEY, (), codec)
+    finally:
+        checked.unpersist()
+    store_progress(log.where(F.col("topic") == F.lit(topic)), table, "typed-" + topic)
+    return landed, dead
+
+
 def land_neutral(spark: SparkSession, log: DataFrame, table: str, app_id: str, codec: str = "zstd") -> Appended:
     """Land every distinct non-tombstone record in the broker-neutral raw table."""
-    written = append_new(neutral_records(log), table, NEUTRAL_KEY, (), codec)
+    written = append_new(neutral_records(pending_records(spark, log, table, app_id)), table, NEUTRAL_KEY, (), codec)
     store_progress(log, table, app_id)
     return written
 

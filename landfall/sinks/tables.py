@@ -155,6 +155,7 @@ def append_new(
     merge_schema: bool = False,
     keep_rows: bool = False,
     metrics: dict[str, F.Column] | None = None,
+    ranged_by: tuple[Sequence[str], str] | None = None,
 ) -> Appended:
     """Append only rows whose key the table does not hold yet: an idempotent append.
 
@@ -183,6 +184,25 @@ def append_new(
     return Appended(metrics, rows if keep_rows else None)
 
 
+MAX_RANGE_TERMS = 512
+
+
+def _range_filter(rows: DataFrame, groups: Sequence[str], offset: str) -> F.Column:
+    """A pushed-down filter covering each group's [min, max] offset of ``rows``."""
+    ranges = rows.groupBy(*groups).agg(F.min(offset).alias("_lo"), F.max(offset).alias("_hi")).collect()
+    if not ranges:
+        return F.lit(False)
+    if len(ranges) > MAX_RANGE_TERMS:
+        return F.col(offset).between(min(r["_lo"] for r in ranges), max(r["_hi"] for r in ranges))
+    cond = None
+    for r in ranges:
+        term = F.col(offset).between(r["_lo"], r["_hi"])
+        for g in groups:
+            term = term & (F.col(g) == F.lit(r[g]))
+        cond = term if cond is None else cond | term
+    return cond
+
+
 def compact_table(
     spark: SparkSession,
     path: str,

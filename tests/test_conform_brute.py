@@ -9,7 +9,7 @@ import pytest
 
 from landfall.plans import reports
 from landfall.sources.tables import read_table
-from tests import reference as ref
+from tests import brute as ref
 
 MISSING = object()
 RANGES = {"int8": (-128, 127), "int16": (-(2**15), 2**15 - 1), "int32": (-(2**31), 2**31 - 1),
@@ -108,3 +108,13 @@ def test_conform_transactions(spark, folder):
     assert set(got) == set(want)
     wrong = {k: (got[k], want[k]) for k in got if got[k] != want[k]}
     assert not wrong, list(wrong.items())[:5]
+
+
+def test_typed_landing_reports_the_same(spark):
+    from landfall.plans import landing
+    from tests.conftest import DATA_ROOT
+
+    tables = f"{DATA_ROOT}/sf0.01"
+    checked = reports.conform_transactions(spark, tables)
+    landed = landing.conform_transactions(spark, tables)
+    assert checked.exceptAll(landed).isEmpty() and landed.exceptAll(checked).isEmpty()

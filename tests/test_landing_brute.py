@@ -9,7 +9,7 @@ import pytest
 from landfall.operators.monitoring import landing_metrics
 from landfall.plans import landing
 from landfall.sources.tables import read_table
-from tests import reference as ref
+from tests import brute as ref
 
 TOPIC = "payment-transactions"
 

@@ -6,7 +6,7 @@ import pytest
 
 from landfall.plans import reports
 from landfall.sources.tables import read_table
-from tests import reference as ref
+from tests import brute as ref
 
 FOLDERS = ["sf0.01", "odd"]
 
