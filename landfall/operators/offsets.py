@@ -68,7 +68,7 @@ def read_from_positions(log: DataFrame, positions: DataFrame) -> DataFrame:
     return (
         log.join(starts, PARTITION_KEY, "inner")
         .where(F.col("offset") >= F.col("start_offset"))
-        .drop("start_offset")
+        .select(*log.columns)
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from landfall.plans import reports
+from landfall.plans import landing, reports
 from landfall.plans.oracles import oracle_statements
 from tests.compare import duckdb_rows, normalized, spark_rows
 
@@ -17,7 +17,8 @@ def test_job_matches_sql(spark, name, folder):
     from tests.conftest import DATA_ROOT
 
     tables = f"{DATA_ROOT}/{folder}"
-    cols, got = spark_rows(getattr(reports, name)(spark, tables))
+    job = getattr(reports, name, None) or getattr(landing, name)
+    cols, got = spark_rows(job(spark, tables))
     want_cols, want = duckdb_rows(tables, ORACLES[name])
     assert cols == want_cols
     g, w = normalized(got), normalized(want)
