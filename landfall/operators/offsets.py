@@ -11,11 +11,11 @@ below ``spark.sql.adaptive.autoBroadcastJoinThreshold``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.operators.records import drop_tombstones
-from landfall.operators.scans import running_max_before
+from landfall.operators.scans import running_max_before, running_max_strictly_before
 from landfall.sources.tables import distinct_records
 
 PARTITION_KEY = ["topic", "partition"]
@@ -224,15 +224,13 @@ def orphan_markers(markers: DataFrame, configs: DataFrame, listing: DataFrame) -
 
 def marker_regressions(markers: DataFrame) -> DataFrame:
     """Markers whose version is below one stored at an earlier time for the same partition."""
-    rows = markers.where(F.col("last_updated").isNotNull()).distinct().withColumn(
-        "_us", F.unix_micros("last_updated")
-    )
-    earlier = (
-        Window.partitionBy("app_id", *PARTITION_KEY).orderBy("_us")
-        .rangeBetween(Window.unboundedPreceding, -1)
+    rows = (
+        markers.where(F.col("last_updated").isNotNull()).distinct()
+        .withColumn("_us", F.unix_micros("last_updated"))
+        .withColumn("_day", F.to_date("last_updated"))
     )
     return (
-        rows.withColumn("previous_max", F.max("version").over(earlier))
+        running_max_strictly_before(rows, ["app_id", *PARTITION_KEY], "_day", "_us", "version", "previous_max")
         .where(F.col("version") < F.col("previous_max"))
         .select("app_id", *PARTITION_KEY, "last_updated", "version", "previous_max")
         .distinct()

@@ -81,6 +81,42 @@ def running_max_before(
     )
 
 
+def running_max_strictly_before(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    chunk_col: str,
+    order_col: str,
+    value_col: str,
+    out_col: str,
+) -> DataFrame:
+    """Add ``out_col``: the largest ``value_col`` among rows with a strictly smaller ``order_col``.
+
+    Like :func:`running_max_before`, but rows that tie on the numeric
+    ``order_col`` do not see each other; ``chunk_col`` must be a monotone
+    function of ``order_col`` (such as the day of a time).
+    """
+    group_cols = list(group_cols)
+    earlier_chunks = (
+        Window.partitionBy(*group_cols).orderBy(chunk_col).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    carry = (
+        df.groupBy(*group_cols, chunk_col)
+        .agg(F.max(value_col).alias("_chunk_max"))
+        .withColumn("_carry", F.max("_chunk_max").over(earlier_chunks))
+        .drop("_chunk_max")
+    )
+    earlier_rows = (
+        Window.partitionBy(*group_cols, chunk_col).orderBy(order_col)
+        .rangeBetween(Window.unboundedPreceding, -1)
+    )
+    return (
+        df.withColumn("_local", F.max(value_col).over(earlier_rows))
+        .join(carry, [*group_cols, chunk_col], "left")
+        .withColumn(out_col, F.greatest("_local", "_carry"))
+        .drop("_local", "_carry")
+    )
+
+
 def ordered_rank(
     df: DataFrame,
     group_cols: Sequence[str],
