@@ -15,7 +15,7 @@ from landfall.functions.text import replacement_count, valid_utf8
 from landfall.operators.offsets import landed_keys
 from landfall.operators.payload import classify_transactions
 from landfall.operators.records import timestamp_type_name
-from landfall.operators.scans import digit_chunk, offset_chunk, running_max_before
+from landfall.operators.scans import digit_levels, offset_levels, running_max_before
 from landfall.sources.tables import LANDED_KEY, SHARD_KEY, distinct_records
 
 PARTITION_KEY = ["topic", "partition"]
@@ -40,8 +40,9 @@ def redelivery_report(log: DataFrame) -> DataFrame:
 
 def offset_gap_report(log: DataFrame) -> DataFrame:
     """Per partition: offset range, missing offsets and the largest single gap."""
-    offsets = log.select(*PARTITION_KEY, "offset").distinct().withColumn("_chunk", offset_chunk(F.col("offset")))
-    scanned = running_max_before(offsets, PARTITION_KEY, ["_chunk"], ["offset"], "offset", "_prev")
+    cols, levels = offset_levels("offset")
+    offsets = log.select(*PARTITION_KEY, "offset").distinct().select("*", *cols)
+    scanned = running_max_before(offsets, PARTITION_KEY, levels[0], ["offset"], "offset", "_prev", levels[1:])
     return scanned.groupBy(*PARTITION_KEY).agg(
         F.min("offset").alias("first_offset"),
         F.max("offset").alias("last_offset"),
@@ -81,9 +82,10 @@ def out_of_order_timestamps(log: DataFrame) -> DataFrame:
         log.where(F.col("timestampType") != -1)
         .select(*PARTITION_KEY, "offset", "timestamp").dropDuplicates(["topic", "partition", "offset"])
         .withColumn("_ms", F.unix_millis("timestamp"))
-        .withColumn("_chunk", offset_chunk(F.col("offset")))
     )
-    scanned = running_max_before(rows, PARTITION_KEY, ["_chunk"], ["offset"], "_ms", "_prev_max")
+    cols, levels = offset_levels("offset")
+    scanned = running_max_before(rows.select("*", *cols), PARTITION_KEY, levels[0], ["offset"], "_ms", "_prev_max",
+                                 levels[1:])
     behind = F.col("_prev_max") - F.col("_ms")
     return scanned.groupBy(*PARTITION_KEY).agg(
         F.count(F.lit(1)).alias("records"),
@@ -138,12 +140,13 @@ def shard_sequence_check(shards: DataFrame) -> DataFrame:
         F.min("arrival_timestamp").alias("first_arrival"),
         F.max("arrival_timestamp").alias("last_arrival"),
     )
+    cols, levels = digit_levels("sequence_number")
     records = (
         shards.select(*SHARD_KEY, "arrival_timestamp").dropDuplicates(SHARD_KEY)
-        .select("*", *digit_chunk("sequence_number"))
+        .select("*", *cols)
         .withColumn("_us", F.unix_micros("arrival_timestamp"))
     )
-    scanned = running_max_before(records, group, ["_clen", "_cprefix"], ["sequence_number"], "_us", "_prev")
+    scanned = running_max_before(records, group, levels[0], ["sequence_number"], "_us", "_prev", levels[1:])
     per_shard = scanned.groupBy(*group).agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("_us") < F.col("_prev")).alias("out_of_order"),

@@ -40,10 +40,26 @@ def digit_chunk(name: str, low_digits: int = 6) -> list[Column]:
     prefix_len = F.greatest(F.length(digits) - F.lit(low_digits), F.lit(0))
     return [
         F.length(digits).alias("_clen"),
-        F.substring(digits, F.lit(1), prefix_len).alias("_cprefix"),
+        F.substring(digits, F.lit(1), prefix_len).alias(f"_cprefix{low_digits}"),
     ]
 
 
+def digit_levels(name: str, steps: Sequence[int] = (6, 12, 18, 24)) -> tuple[list[Column], list[list[str]]]:
+    """Columns and chunk levels (finest first) for a hierarchical scan over digit strings."""
+    cols = [F.length(name).alias("_clen")]
+    levels = []
+    for low in steps:
+        cols.append(digit_chunk(name, low)[1])
+        levels.append(["_clen", f"_cprefix{low}"])
+    return cols, levels
+
+
+def offset_levels(name: str, bits: Sequence[int] = (20, 40)) -> tuple[list[Column], list[list[str]]]:
+    """Columns and chunk levels (finest first) for a hierarchical scan over offsets."""
+    cols = [F.shiftright(F.col(name), b).alias(f"_chunk{b}") for b in bits]
+    return cols, [[f"_chunk{b}"] for b in bits]
+
+
 def running_max_before(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -51,24 +67,30 @@ def running_max_before(
     order_cols: Sequence[str],
     value_col: str,
     out_col: str,
+    outer_chunks: Sequence[Sequence[str]] = (),
 ) -> DataFrame:
     """Add ``out_col``: the largest ``value_col`` among rows earlier in order.
 
     Rows are ordered by ``chunk_cols`` then ``order_cols`` within each
     ``group_cols`` group; ``out_col`` is NULL for the first row of a group.
-    The chunk columns must be monotone in the order.
+    The chunk columns must be monotone in the order.  ``outer_chunks`` lists
+    coarser chunkings (each monotone, coarsest last); the chunk summaries are
+    then scanned the same way, so no window ever holds more than one chunk's
+    worth of rows, however sparse the order key.
     """
     group_cols, chunk_cols, order_cols = list(group_cols), list(chunk_cols), list(order_cols)
-    earlier_chunks = (
-        Window.partitionBy(*group_cols).orderBy(*chunk_cols)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carry = (
-        df.groupBy(*group_cols, *chunk_cols)
-        .agg(F.max(value_col).alias("_chunk_max"))
-        .withColumn("_carry", F.max("_chunk_max").over(earlier_chunks))
-        .drop("_chunk_max")
-    )
+    outer = [list(c) for c in outer_chunks]
+    outer_cols = [c for level in outer for c in level if c not in chunk_cols]
+    summaries = df.groupBy(*group_cols, *outer_cols, *chunk_cols).agg(F.max(value_col).alias("_chunk_max"))
+    if outer:
+        carry = running_max_before(summaries, group_cols, outer[0], chunk_cols, "_chunk_max", "_carry", outer[1:])
+    else:
+        earlier_chunks = (
+            Window.partitionBy(*group_cols).orderBy(*chunk_cols)
+            .rowsBetween(Window.unboundedPreceding, -1)
+        )
+        carry = summaries.withColumn("_carry", F.max("_chunk_max").over(earlier_chunks))
+    carry = carry.select(*group_cols, *chunk_cols, F.col("_carry").alias("_carry_in"))
     earlier_rows = (
         Window.partitionBy(*group_cols, *chunk_cols).orderBy(*order_cols)
         .rowsBetween(Window.unboundedPreceding, -1)
@@ -76,8 +98,8 @@ def running_max_before(
     local = df.withColumn("_local", F.max(value_col).over(earlier_rows))
     return (
         local.join(carry, [*group_cols, *chunk_cols], "left")
-        .withColumn(out_col, F.greatest("_local", "_carry"))
-        .drop("_local", "_carry")
+        .withColumn(out_col, F.greatest("_local", "_carry_in"))
+        .drop("_local", "_carry_in")
     )
 
 

@@ -77,3 +77,30 @@ def test_marker_regressions(spark):
     ]
     got = [tuple(r) for r in marker_regressions(spark.createDataFrame(rows, OFFSET_MARKERS)).collect()]
     assert [(a, p, v, prev) for a, _, p, _, v, prev in got] == [("app", 0, 110, 120)]
+
+
+def test_hierarchical_scan_over_offsets_and_digits(spark):
+    from landfall.operators.scans import digit_levels, offset_levels
+
+    rows = _rows(5)
+    df = spark.createDataFrame(rows, "topic string, partition int, offset long, v long")
+    cols, levels = offset_levels("offset", bits=(2, 4))
+    got = {(r.partition, r.offset): r.prev for r in running_max_before(
+        df.select("*", *cols), ["topic", "partition"], levels[0], ["offset"], "v", "prev", levels[1:]).collect()}
+    for p in range(3):
+        best = None
+        for _, _, o, v in sorted(r for r in rows if r[1] == p):
+            assert got[(p, o)] == best
+            best = v if best is None else max(best, v)
+
+    # Sequence numbers as digit strings of two lengths, ordered by length then text.
+    seq = [("s", str(n), v) for n, v in [(5, 3), (42, 9), (7, 1), (100, 2), (999, 8), (1000, 0), (31, 4), (8, 7)]]
+    sdf = spark.createDataFrame(seq, "g string, n string, v long")
+    cols, levels = digit_levels("n", steps=(1, 2, 3))
+    got = {r.n: r.prev for r in running_max_before(
+        sdf.select("*", *cols), ["g"], levels[0], ["n"], "v", "prev", levels[1:]).collect()}
+    best, want = None, {}
+    for _, n, v in sorted(seq, key=lambda r: (len(r[1]), r[1])):
+        want[n] = best
+        best = v if best is None else max(best, v)
+    assert got == want
