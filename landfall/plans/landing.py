@@ -11,7 +11,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.operators.payload import classify_transactions
 from landfall.operators.profiling import json_objects
 from landfall.operators.records import raw_records
 from landfall.operators.schema import load_declared, typed_columns, typed_value
@@ -237,8 +236,3 @@ def codec_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
         same = back.exceptAll(rows).isEmpty() and rows.exceptAll(back).isEmpty()
         results.append((codec, stats[0], stats[1] or 0, same))
     return spark.createDataFrame(results, "codec string, rows bigint, payload_bytes bigint, same_rows boolean")
-
-
-def classify_for_report(spark: SparkSession, tables_dir: str, topic: str = TRANSACTIONS) -> DataFrame:
-    """Classified transaction records, for ad-hoc inspection of landing outcomes."""
-    return classify_transactions(_log(spark, tables_dir), [topic]).drop("_doc")

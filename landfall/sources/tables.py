@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.sources.schemas import PARTITION_COLUMNS, TABLES, TOPIC_LOG
+from landfall.sources.schemas import TABLES, TOPIC_LOG
 
 RECORD_KEY = ["topic", "partition", "offset"]
 SHARD_KEY = ["stream_name", "shard_id", "sequence_number"]
@@ -61,7 +61,6 @@ def read_partitions(landed: DataFrame, currency: str, date_from: str | None = No
 
 __all__ = [
     "LANDED_KEY",
-    "PARTITION_COLUMNS",
     "RECORD_KEY",
     "SHARD_KEY",
     "distinct_records",
