@@ -39,7 +39,7 @@ q AS (
       AS skipped
   FROM p
 )
-SELECT CAST(occurred_at AS DATE) AS day, stream_name, coalesce(cls, 'unknown') AS error_class, kind AS error_kind,
+SELECT CAST(timezone('UTC', occurred_at) AS DATE) AS day, stream_name, coalesce(cls, 'unknown') AS error_class, kind AS error_kind,
        count(*) AS failures, count(*) FILTER (WHERE retryable) AS retryable_failures,
        count(*) FILTER (WHERE skipped) AS skipped,
        count(DISTINCT (topic, "partition", "offset")) FILTER (WHERE "offset" IS NOT NULL) AS records

@@ -13,6 +13,6 @@ c AS (
                    AND m.last_updated <= s.listed_at), s.log_start_offset) AS committed
   FROM s
 )
-SELECT topic, "partition", listed_at, committed,
+SELECT topic, "partition", timezone('UTC', listed_at) AS listed_at, committed,
        greatest(log_end_offset - greatest(committed, log_start_offset), 0)::BIGINT AS lag
 FROM c

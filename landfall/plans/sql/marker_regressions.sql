@@ -6,4 +6,5 @@ s AS (
             AND b."partition" = a."partition" AND b.last_updated < a.last_updated) AS previous_max
   FROM m a
 )
-SELECT DISTINCT * FROM s WHERE version < previous_max
+SELECT DISTINCT app_id, topic, "partition", timezone('UTC', last_updated) AS last_updated, version, previous_max
+FROM s WHERE version < previous_max

@@ -4,6 +4,6 @@ WITH q AS (
   WHERE "timestamp" >= TIMESTAMPTZ '2024-03-15 00:00:00+00' AND "timestampType" <> -1
 ),
 f AS (SELECT topic, "partition", min("offset") AS "offset" FROM q GROUP BY ALL)
-SELECT p.topic, p."partition", f."offset", (SELECT min(q."timestamp") FROM q WHERE q.topic = f.topic
-       AND q."partition" = f."partition" AND q."offset" = f."offset") AS record_timestamp
+SELECT p.topic, p."partition", f."offset", timezone('UTC', (SELECT min(q."timestamp") FROM q WHERE q.topic = f.topic
+       AND q."partition" = f."partition" AND q."offset" = f."offset")) AS record_timestamp
 FROM (SELECT DISTINCT topic, "partition" FROM topic_log) p LEFT JOIN f USING (topic, "partition")

@@ -5,6 +5,6 @@ p AS (
          lead(listed_at) OVER w AS to_ts, lead(log_end_offset) OVER w - log_end_offset AS offsets_added
   FROM s WINDOW w AS (PARTITION BY topic, "partition" ORDER BY listed_at)
 )
-SELECT topic, "partition", from_ts, to_ts, offsets_added,
+SELECT topic, "partition", timezone('UTC', from_ts) AS from_ts, timezone('UTC', to_ts) AS to_ts, offsets_added,
        offsets_added / ((epoch_us(to_ts) - epoch_us(from_ts)) / 3600000000.0) AS per_hour
 FROM p WHERE to_ts IS NOT NULL

@@ -15,5 +15,6 @@ a AS (
   FROM shard_records GROUP BY ALL
 )
 SELECT a.stream_name, a.shard_id, rows, records, rows - records AS copies, first_sequence, last_sequence,
-       first_arrival, last_arrival, ooo AS out_of_order
+       timezone('UTC', first_arrival) AS first_arrival, timezone('UTC', last_arrival) AS last_arrival,
+       ooo AS out_of_order
 FROM a JOIN c USING (stream_name, shard_id)

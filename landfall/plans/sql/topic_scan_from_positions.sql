@@ -9,6 +9,8 @@ m AS (
 ),
 s AS (SELECT l.topic, l."partition", coalesce(m.committed, l.log_start_offset) AS start_offset
       FROM latest l LEFT JOIN m USING (topic, "partition"))
-SELECT DISTINCT ON (t.topic, t."partition", t."offset") t.*
+SELECT DISTINCT ON (t.topic, t."partition", t."offset")
+       t."key", t."value", t.topic, t."partition", t."offset", timezone('UTC', t."timestamp") AS "timestamp",
+       t."timestampType", t.headers
 FROM topic_log t JOIN s ON t.topic = s.topic AND t."partition" = s."partition"
 WHERE t."offset" >= s.start_offset

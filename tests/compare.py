@@ -14,7 +14,7 @@ TABLES = ["topic_log", "shard_records", "offset_markers", "partition_listing", "
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute("SET TimeZone = 'America/Los_Angeles'")
     for name in TABLES:
         path = Path(tables_dir) / f"{name}.parquet"
         if path.exists():
