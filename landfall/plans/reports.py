@@ -8,7 +8,7 @@ Nothing is collected; the caller decides how to run or write it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.operators import audits, monitoring, offsets, payload, profiling, records, schema
@@ -169,7 +169,12 @@ def bounded_batches(spark: SparkSession, tables_dir: str, max_records: int = 500
     """
     recs = _log(spark, tables_dir).select("topic", "partition", "offset").distinct() \
         .withColumn("_chunk", offset_chunk(F.col("offset")))
-    ranked = ordered_rank(recs, [], ["topic", "partition", "_chunk"], ["offset"], "_pos")
+    in_partition = ordered_rank(recs, ["topic", "partition"], ["_chunk"], ["offset"], "_pos_in_partition")
+    earlier_partitions = Window.orderBy("topic", "partition").rowsBetween(Window.unboundedPreceding, -1)
+    bases = recs.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("_n")).select(
+        "topic", "partition", F.coalesce(F.sum("_n").over(earlier_partitions), F.lit(0)).alias("_base"))
+    ranked = in_partition.join(bases, ["topic", "partition"]).withColumn(
+        "_pos", F.col("_base") + F.col("_pos_in_partition"))
     return (
         ranked.withColumn("batch_id", F.floor((F.col("_pos") - 1) / F.lit(max_records)).cast("long"))
         .groupBy("batch_id", "topic", "partition")
