@@ -165,26 +165,35 @@ def shard_sequence_check(shards: DataFrame) -> DataFrame:
 
 
 def invalid_utf8_records(log: DataFrame) -> DataFrame:
-    """Records whose key, payload or header values are not valid UTF-8."""
+    """Records whose key, payload or header values are not valid UTF-8.
+
+    One pass over the distinct records: the key, the payload and each header
+    key's non-NULL values are checked with array functions, then the
+    invalid fields are exploded.
+    """
     rows = distinct_records(log, "key", "value", "headers")
-    coords = ["topic", "partition", "offset"]
-    key_rows = rows.where(~valid_utf8(F.col("key"))).select(
-        *coords, F.lit("key").alias("field"), replacement_count(F.col("key")).alias("replacements")
-    )
-    value_rows = rows.where(~valid_utf8(F.col("value"))).select(
-        *coords, F.lit("value").alias("field"), replacement_count(F.col("value")).alias("replacements")
-    )
-    entries = rows.select(*coords, F.explode(present_entries(F.col("headers"))).alias("h"))
-    header_rows = (
-        entries.groupBy(*coords, F.col("h.key").alias("_k"))
-        .agg(
-            F.count_if(~valid_utf8(F.col("h.value"))).alias("_bad"),
-            F.sum(replacement_count(F.col("h.value"))).alias("replacements"),
-        )
-        .where(F.col("_bad") > 0)
-        .select(*coords, F.concat(F.lit("header:"), F.col("_k")).alias("field"), "replacements")
-    )
-    return key_rows.unionByName(value_rows).unionByName(header_rows)
+    entries = present_entries(F.col("headers"))
+    header_fields = F.transform(
+        F.array_distinct(F.transform(entries, lambda e: e["key"])),
+        lambda k: F.struct(
+            F.concat(F.lit("header:"), k).alias("field"),
+            F.exists(F.filter(entries, lambda e: e["key"] == k), lambda e: ~valid_utf8(e["value"])).alias("bad"),
+            F.aggregate(F.filter(entries, lambda e: e["key"] == k), F.lit(0).cast("long"),
+                        lambda acc, e: acc + replacement_count(e["value"])).alias("replacements"),
+        ),
+    )
+
+    def field(name: str):
+        col = F.col(name)
+        return F.struct(F.lit(name).alias("field"), F.coalesce(~valid_utf8(col), F.lit(False)).alias("bad"),
+                        replacement_count(col).alias("replacements"))
+
+    fields = F.concat(F.array(field("key"), field("value")), header_fields)
+    return (
+        rows.select("topic", "partition", "offset", F.explode(F.filter(fields, lambda f: f["bad"])).alias("f"))
+        .select("topic", "partition", "offset", F.col("f.field").alias("field"),
+                F.col("f.replacements").cast("long").alias("replacements"))
+    )
 
 
 def partition_value_anomalies(log: DataFrame, topic: str) -> DataFrame:
