@@ -235,3 +235,35 @@ def marker_regressions(markers: DataFrame) -> DataFrame:
         .select("app_id", *PARTITION_KEY, "last_updated", "version", "previous_max")
         .distinct()
     )
+
+
+def landing_freshness(log: DataFrame, landed: DataFrame, topic: str) -> DataFrame:
+    """Per partition of ``topic``: how far the landed table trails the log.
+
+    ``log_latest`` and ``landed_latest`` are the newest record times (type -1
+    times left out) in the log and in the table; ``behind_ms`` is their
+    difference; ``records_behind`` counts distinct non-tombstone log records
+    above the highest landed offset.  Partitions with nothing landed count
+    every record as behind.
+    """
+    real = F.when(F.col("timestampType") != -1, F.col("timestamp"))
+    records = drop_tombstones(distinct_records(log.where(F.col("topic") == F.lit(topic)),
+                                               "value", "timestamp", "timestampType"))
+    table = landed.where(F.col("kafka_topic") == F.lit(topic)).groupBy(
+        F.col("kafka_topic").alias("topic"), F.col("kafka_partition").alias("partition")
+    ).agg(F.max("kafka_offset").alias("_landed_max"),
+          F.max(F.when(F.col("kafka_timestamp_type") != "NoTimestampType", F.col("kafka_timestamp")))
+          .alias("landed_latest"))
+    return (
+        records.join(table, PARTITION_KEY, "left")
+        .groupBy(*PARTITION_KEY)
+        .agg(
+            F.max(real).alias("log_latest"),
+            F.first("landed_latest").alias("landed_latest"),
+            F.count_if(F.col("_landed_max").isNull() | (F.col("offset") > F.col("_landed_max")))
+            .alias("records_behind"),
+        )
+        .select(*PARTITION_KEY, "log_latest", "landed_latest",
+                (F.unix_millis("log_latest") - F.unix_millis("landed_latest")).alias("behind_ms"),
+                "records_behind")
+    )

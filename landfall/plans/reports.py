@@ -118,6 +118,11 @@ def replay_filter(spark: SparkSession, tables_dir: str, topic: str = TRANSACTION
     return offsets.replay_filter(_log(spark, tables_dir), _read(spark, tables_dir, "landed_rows"), topic)
 
 
+def landing_freshness(spark: SparkSession, tables_dir: str, topic: str = TRANSACTIONS) -> DataFrame:
+    """How far the landed table trails the log per partition, in record time and records."""
+    return offsets.landing_freshness(_log(spark, tables_dir), _read(spark, tables_dir, "landed_rows"), topic)
+
+
 def consumer_lag(spark: SparkSession, tables_dir: str, app_id: str = LANDING_APP) -> DataFrame:
     """End offset minus committed position per partition."""
     return offsets.consumer_lag(_read(spark, tables_dir, "partition_listing"),
