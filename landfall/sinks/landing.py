@@ -74,6 +74,11 @@ def pending_records(spark: SparkSession, log: DataFrame, table: str, app_id: str
 RAW_RANGE = (["kafka_topic", "kafka_partition"], "kafka_offset")
 
 
+def _as_landed_keys(log: DataFrame) -> DataFrame:
+    return log.select(F.col("topic").alias("kafka_topic"), F.col("partition").alias("kafka_partition"),
+                      F.col("offset").alias("kafka_offset"))
+
+
 def land_raw(spark: SparkSession, log: DataFrame, table: str, app_id: str, codec: str = "zstd",
              by_day: bool = False, keep_rows: bool = False) -> Appended:
     """Land every distinct non-tombstone record in the six-column raw table.
@@ -82,12 +87,14 @@ def land_raw(spark: SparkSession, log: DataFrame, table: str, app_id: str, codec
     With ``by_day`` the table is laid out by the UTC day of the record time,
     which lets a backfill replace a time range without rewriting the rest.
     """
-    rows = raw_records(pending_records(spark, log, table, app_id))
+    pending = pending_records(spark, log, table, app_id)
+    rows = raw_records(pending)
     cols = []
     if by_day:
         rows = rows.withColumn("landing_day", F.to_date("kafka_timestamp").cast("string"))
         cols = ["landing_day"]
-    written = append_new(rows, table, LANDED_KEY, cols, codec, keep_rows=keep_rows, ranged_by=RAW_RANGE)
+    written = append_new(rows, table, LANDED_KEY, cols, codec, keep_rows=keep_rows, ranged_by=RAW_RANGE,
+                         ranges_from=_as_landed_keys(pending))
     store_progress(log, table, app_id)
     return written
 

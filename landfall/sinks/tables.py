@@ -156,6 +156,7 @@ def append_new(
     keep_rows: bool = False,
     metrics: dict[str, F.Column] | None = None,
     ranged_by: tuple[Sequence[str], str] | None = None,
+    ranges_from: DataFrame | None = None,
 ) -> Appended:
     """Append only rows whose key the table does not hold yet: an idempotent append.
 
