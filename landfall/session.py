@@ -9,11 +9,10 @@ the cluster names in ``spark.checkpoint.dir``; only when a session has none
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -30,21 +29,34 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, created locally only when unset."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    """The folder in ``spark.checkpoint.dir``, which every executor can reach.
+
+    Without that setting a single-machine session gets a fresh local folder; a
+    cluster session raises, since executors would write to their own disks.
+    """
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
+    if context.master != "local" and not context.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="landfall-")
     spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
+    context.setCheckpointDir(local)
     return local
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of one job, under the shared folder."""
+    """A fresh folder for one run of one job, under the shared folder, made through Hadoop's file system."""
     path = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
     return path
+
+
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """The frame written as a table in a fresh shared folder and read back, which cuts its lineage."""
+    spark = frame.sparkSession
+    path = run_dir(spark, name) + "/table"
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
