@@ -59,3 +59,43 @@ def byte_steps(column: pa.Array, limit: int = STEP_BYTES) -> Iterator[slice]:
         held += int(size)
     if len(column) > start:
         yield slice(start, len(column))
+
+
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Spread uint64 values over all bits; different values stay different."""
+    values = values ^ (values >> np.uint64(30))
+    values = values * np.uint64(0xBF58476D1CE4E5B9)
+    values = values ^ (values >> np.uint64(27))
+    values = values * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> np.uint64(31))
+
+
+def word_hashes(distinct: pa.Array) -> np.ndarray:
+    """A 64-bit hash of every (non-empty) word, the same in every process."""
+    if not len(distinct):
+        return np.zeros(0, np.uint64)
+    data = np.frombuffer(b"".join(distinct.cast(pa.binary()).to_pylist()), np.uint8)
+    lengths = pc.binary_length(distinct).to_numpy(zero_copy_only=False).astype(np.int64)
+    starts = np.cumsum(lengths) - lengths
+    powers = np.full(int(lengths.max()), 0x100000001B3, np.uint64)
+    powers[0] = 1
+    powers = np.cumprod(powers)
+    place = np.arange(len(data)) - np.repeat(starts, lengths)
+    spread = mixed(np.arange(1, 257, dtype=np.uint64))
+    return mixed(np.add.reduceat(spread[data] * powers[place], starts) + lengths.astype(np.uint64))
+
+
+def shingles(texts: pa.Array, width: int) -> list[np.ndarray]:
+    """Sorted distinct hashes of each text's runs of ``width`` words; a shorter text is one run, an empty one has none."""
+    words = split_words(texts)
+    hashes = word_hashes(words.distinct)[words.codes]
+    runs = hashes[:max(0, len(hashes) - width + 1)]
+    for j in range(1, width):
+        runs = mixed(runs) + hashes[j:j + len(runs)]
+    found = []
+    for start, end in zip(words.offsets[:-1], words.offsets[1:]):
+        if end - start >= width:
+            found.append(np.unique(runs[start:end - width + 1]))
+        else:
+            found.append(mixed(hashes[start:end].cumsum(dtype=np.uint64)[-1:] + np.uint64(end - start)))
+    return found
