@@ -32,11 +32,11 @@ from landfall.llm.words import byte_steps, mixed
 PASSAGE = 50
 ANCHOR = 20
 #: Texts scanned together, in bytes; positions within must fit POSITION_BITS.
-SCAN_BYTES = 8 << 20
+SCAN_BYTES = 4 << 20
 POSITION_BITS = 32
 #: Anchors, or bytes of stretches, that a task gathers before it settles and sends them.
-GATHERED = 4_000_000
-STRETCH_BYTES = 64 << 20
+GATHERED = 3_000_000
+STRETCH_BYTES = 48 << 20
 
 
 def stretches(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -81,12 +81,19 @@ def _scans(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             yield rows, data, ends, stretches(data, ends)
 
 
-def _by_document(docs: np.ndarray, keys: np.ndarray) -> Iterator[tuple[int, bytes]]:
-    order = np.argsort(docs, kind="stable")
-    docs, keys = docs[order], keys[order]
-    starts = np.flatnonzero(np.append(True, docs[1:] != docs[:-1])) if len(docs) else []
-    for a, b in zip(starts, [*starts[1:], len(docs)]):
-        yield int(docs[a]), keys[a:b].tobytes()
+def _packed(bucket: np.ndarray, docs: np.ndarray, keys: np.ndarray, settled: bool) -> Iterator[pa.RecordBatch]:
+    """One row per bucket with its (document, key) pairs, documents in order since that compresses well."""
+    order = np.lexsort((docs, bucket))
+    bucket, docs, keys = bucket[order], docs[order], keys[order]
+    starts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])) if len(bucket) else []
+    rows = [{"bucket": int(bucket[a]), "settled": settled, "docs": docs[a:b].tobytes(), "keys": keys[a:b].astype(np.uint32).tobytes()}
+            for a, b in zip(starts, [*starts[1:], len(bucket)])]
+    yield pa.RecordBatch.from_pylist(rows, PAIR_FIELDS)
+
+
+def _unpacked(rows: list[dict]) -> tuple[np.ndarray, np.ndarray]:
+    """(documents, keys) of packed rows."""
+    return (np.frombuffer(b"".join(r["docs"] for r in rows), np.int64), np.frombuffer(b"".join(r["keys"] for r in rows), np.uint32))
 
 
 def _shared(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -100,96 +107,111 @@ def _shared(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return keys, docs, ~(first & last), first
 
 
-ANCHOR_FIELDS = pa.schema([("bucket", pa.int32()), ("doc_id", pa.int64()), ("keys", pa.binary()), ("docs", pa.binary())])
+PAIR_SCHEMA = "bucket int, settled boolean, docs binary, keys binary"
+PAIR_FIELDS = pa.schema([("bucket", pa.int32()), ("settled", pa.bool_()), ("docs", pa.binary()), ("keys", pa.binary())])
 
 
-def anchor_keys(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    """Bucket and 32 bits of the hash; enough for a filter, as buckets grow in number with the data."""
-    return (hashes % np.uint64(buckets) << np.uint64(32)) | (hashes >> np.uint64(32))
+def anchor_keys(hashes: np.ndarray) -> np.ndarray:
+    """32 bits of the hash; enough for a filter inside a bucket, as buckets grow in number with the data."""
+    return (hashes >> np.uint64(32)).astype(np.uint32)
 
 
 def _anchors(buckets: int):
-    """Rows of anchors by bucket.  Anchors shared inside the task are settled (rows with a doc_id) and sent on once."""
-
-    def settle(keys: list[np.ndarray], docs: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        key, doc, shared, first = _shared(np.concatenate(keys), np.concatenate(docs))
-        rows = [{"bucket": d % buckets, "doc_id": d, "keys": k} for d, k in _by_document(doc[shared], key[shared])]
-        key, doc = key[first], doc[first]
-        bucket = (key >> np.uint64(32)).astype(np.int64)
-        edges = np.searchsorted(bucket, np.arange(buckets + 1))
-        rows += [{"bucket": b, "keys": key[x:y].astype(np.uint32).tobytes(), "docs": doc[x:y].tobytes()}
-                 for b, (x, y) in enumerate(zip(edges[:-1], edges[1:])) if y > x]
-        yield pa.RecordBatch.from_pylist(rows, ANCHOR_FIELDS)
+    """Anchors by bucket of their hash.  Those that texts of this task share are settled, and sent on for one text."""
+
+    def settle(hashes: list[np.ndarray], docs: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        value, doc, shared, first = _shared(np.concatenate(hashes), np.concatenate(docs))
+        yield from _packed(doc[shared] % buckets, doc[shared], anchor_keys(value[shared]), True)
+        value, doc = value[first], doc[first]
+        yield from _packed((value % np.uint64(buckets)).astype(np.int64), doc, anchor_keys(value), False)
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, docs, held = [], [], 0
-        for rows, _, _, (text, _, _, hashes) in _scans(batches):
-            keys.append(anchor_keys(hashes, buckets))
+        hashes, docs, held = [], [], 0
+        for rows, _, _, (text, _, _, own) in _scans(batches):
+            hashes.append(own)
             docs.append(rows["doc_id"].to_numpy()[text])
             held += len(text)
             if held > GATHERED:
-                yield from settle(keys, docs)
-                keys, docs, held = [], [], 0
-        if keys:
-            yield from settle(keys, docs)
+                yield from settle(hashes, docs)
+                hashes, docs, held = [], [], 0
+        if hashes:
+            yield from settle(hashes, docs)
 
     return anchors
 
 
-def _shared_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, keys) of anchors that several documents hold."""
-    keys, docs = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for batch in batches:
-        settled = batch.filter(batch["doc_id"].is_valid())
-        yield settled.select(["doc_id", "keys"])
-        for row in batch.filter(batch["doc_id"].is_null()).to_pylist():
-            keys.append(np.frombuffer(row["keys"], np.uint32).astype(np.uint64) | np.uint64(row["bucket"] << 32))
-            docs.append(np.frombuffer(row["docs"], np.int64))
-    key, doc, shared, _ = _shared(np.concatenate(keys), np.concatenate(docs))
-    found = list(_by_document(doc[shared], key[shared]))
-    for at in range(0, len(found), 10_000):
-        part = found[at:at + 10_000]
-        yield pa.RecordBatch.from_arrays([pa.array([d for d, _ in part], pa.int64()), pa.array([k for _, k in part], pa.binary())], ["doc_id", "keys"])
+def _shared_anchors(buckets: int):
+    """Anchors that several documents hold, by bucket of the document."""
+
+    def shared_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_rows = defaultdict(list)
+        for batch in batches:
+            yield batch.filter(batch["settled"])
+            for row in batch.filter(pc.invert(batch["settled"])).to_pylist():
+                open_rows[row["bucket"]].append(row)
+        for rows in open_rows.values():
+            docs, keys = _unpacked(rows)
+            key, doc, shared, _ = _shared(keys, docs)
+            yield from _packed(doc[shared] % buckets, doc[shared], key[shared], True)
+
+    return shared_anchors
+
+
+def _keys_by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(doc_id, keys) with all shared anchors of each document."""
+    docs, keys = _unpacked([row for batch in batches for row in batch.to_pylist()])
+    order = np.lexsort((keys, docs))
+    docs, keys = docs[order], keys[order]
+    starts = np.flatnonzero(np.append(True, docs[1:] != docs[:-1])) if len(docs) else np.zeros(0, np.int64)
+    for at in range(0, len(starts), 10_000):
+        part = starts[at:at + 10_001]
+        ends = part[1:].tolist() if len(part) > 10_000 else [*part[1:].tolist(), len(docs)]
+        part = part[:10_000]
+        yield pa.RecordBatch.from_arrays([pa.array(docs[part]), pa.array([np.unique(keys[a:b]).tobytes() for a, b in zip(part, ends)], pa.binary())],
+                                         ["doc_id", "keys"])
 
 
 STRETCH_FIELDS = pa.schema([("anchor", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()), ("stretch", pa.binary())])
 
 
 def _candidates(buckets: int):
-    """Stretches around shared anchors; a null stretch means that the strings of ``anchor`` bytes from ``start`` are repeats."""
+    """Stretches around shared anchors, as compressed tables by bucket of the anchor.
+
+    A null stretch means that the ``anchor`` bytes from ``start`` are known to be repeats.
+    """
 
     def send(seen: dict[bytes, list]) -> Iterator[pa.RecordBatch]:
-        anchor, doc, start, content = [], [], [], []
+        dealt = defaultdict(list)
         for stretch, places in seen.items():
-            places.sort(key=lambda p: p[1:])
-            lead = places[0]
+            lead = min(doc_id for _, doc_id, _ in places)
             for hashed, doc_id, begin in places:
-                repeat = doc_id > lead[1]
-                anchor.append(len(stretch) if repeat else hashed)
-                doc.append(doc_id)
-                start.append(begin)
-                content.append(None if repeat else stretch)
-        for at in range(0, len(doc), 50_000):
-            cut = slice(at, at + 50_000)
-            yield pa.RecordBatch.from_arrays([pa.array(anchor[cut], pa.int64()), pa.array(doc[cut], pa.int64()),
-                                              pa.array(start[cut], pa.int64()), pa.array(content[cut], pa.binary())], schema=STRETCH_FIELDS)
+                dealt[hashed % buckets].append((len(stretch), doc_id, begin, None) if doc_id > lead else (hashed, doc_id, begin, stretch))
+        tables = []
+        for rows in dealt.values():
+            rows.sort(key=lambda r: r[1:3])
+            table = pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), STRETCH_FIELDS)], schema=STRETCH_FIELDS)
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, STRETCH_FIELDS, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+                writer.write_batch(table)
+            tables.append(sink.getvalue().to_pybytes())
+        yield pa.RecordBatch.from_arrays([pa.array(list(dealt), pa.int32()), pa.array(tables, pa.binary())], ["bucket", "stretches"])
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, held = defaultdict(list), 0
         for rows, data, ends, (text, first, count, hashes) in _scans(batches):
-            known = [np.frombuffer(b"".join(k or ()), np.uint64) for k in rows["keys"].to_pylist()]
-            # Keys are compared together with their text.
+            known = [np.frombuffer(k or b"", np.uint32) for k in rows["keys"].to_pylist()]
+            # A key counts in its own text only.
             owner = np.repeat(np.arange(len(known), dtype=np.uint64), [len(k) for k in known])
-            shared = np.unique(mixed(np.concatenate(known)) + owner) if known else np.zeros(0, np.uint64)
+            shared = np.sort(owner << np.uint64(32) | np.concatenate(known)) if known else np.zeros(0, np.uint64)
             if not len(shared):
                 continue
-            wanted = mixed(anchor_keys(hashes, buckets)) + text.astype(np.uint64)
+            wanted = text.astype(np.uint64) << np.uint64(32) | anchor_keys(hashes)
             at = np.minimum(np.searchsorted(shared, wanted), len(shared) - 1)
             raw = data.tobytes()
             doc_ids = rows["doc_id"].to_numpy()
             begins = np.append(0, ends)[:-1]
             chosen = np.flatnonzero(shared[at] == wanted)
-            for h, d, f, n, b in zip(hashes[chosen].view(np.int64).tolist(), doc_ids[text[chosen]].tolist(), first[chosen].tolist(),
+            for h, d, f, n, b in zip((hashes[chosen] >> np.uint64(16)).tolist(), doc_ids[text[chosen]].tolist(), first[chosen].tolist(),
                                      count[chosen].tolist(), begins[text[chosen]].tolist()):
                 stretch = raw[f:f + n + PASSAGE - 1]
                 seen[stretch].append((h, d, f - b))
@@ -245,15 +267,20 @@ REPEAT_FIELDS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("end"
 
 
 def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, start, end) of repeated bytes, from stretches sorted by document.
+    """(doc_id, start, end) of repeated bytes among the stretches of some anchors.
 
-    A stretch seen before is a repeat as a whole.  Others are compared string by
+    Documents are taken in the order of their ids.  A stretch seen before is a repeat as a whole.  Others are compared string by
     string, as soon as their anchor has a second surrounding.
     """
     levels = SuffixLevels()
     seen: dict[bytes, int] = {}
     alone: dict[int, tuple | None] = {}
-    for batch in batches:
+    tables = [pa.ipc.open_stream(t).read_all() for batch in batches for t in batch["stretches"].to_pylist()]
+    if not tables:
+        return
+    ordered = pa.concat_tables(tables).sort_by([("doc_id", "ascending"), ("start", "ascending")])
+    del tables
+    for batch in ordered.to_batches(max_chunksize=20_000):
         found, compared = [], []
         for anchor, doc, start, stretch in zip(*(batch[c].to_pylist() for c in STRETCH_FIELDS.names)):
             if stretch is None:
@@ -328,13 +355,12 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select("doc_id", "text").filter("doc_id is not null")
-    shared = (texts.mapInArrow(_anchors(buckets), "bucket int, doc_id long, keys binary, docs binary").repartition(buckets, "bucket")
-              .mapInArrow(_shared_anchors, "doc_id long, keys binary")
-              .groupBy("doc_id").agg(F.collect_list("keys").alias("keys")))
-    stretches_ = texts.join(shared, "doc_id", "left").filter("keys is not null").mapInArrow(
-        _candidates(buckets), "anchor long, doc_id long, start long, stretch binary")
-    dealt = F.when(F.col("stretch").isNull(), F.xxhash64("doc_id", "start")).otherwise(F.col("anchor"))
-    repeats = (stretches_.repartition(buckets, dealt).sortWithinPartitions("doc_id").mapInArrow(_look_up, "doc_id long, start long, end long")
+    shared = (texts.mapInArrow(_anchors(buckets), PAIR_SCHEMA).repartition(buckets, "bucket")
+              .mapInArrow(_shared_anchors(buckets), PAIR_SCHEMA).repartition(buckets, "bucket")
+              .mapInArrow(_keys_by_document, "doc_id long, keys binary"))
+    repeats = (texts.join(shared, "doc_id", "left").filter("keys is not null")
+               .mapInArrow(_candidates(buckets), "bucket int, stretches binary").repartition(buckets, "bucket")
+               .mapInArrow(_look_up, "doc_id long, start long, end long")
                .groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
     unnamed = docs.select("doc_id", "text").filter("doc_id is null").withColumn("spans", F.lit(None).cast("array<struct<start:long,end:long>>"))
     return texts.join(repeats, "doc_id", "left").unionByName(unnamed).mapInArrow(
