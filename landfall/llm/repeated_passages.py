@@ -285,9 +285,11 @@ def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for anchor, doc, start, stretch in zip(*(batch[c].to_pylist() for c in STRETCH_FIELDS.names)):
             if stretch is None:
                 found.append((doc, start, start + anchor))
-            elif stretch in seen:
-                if seen[stretch] < doc:
-                    found.append((doc, start, start + len(stretch)))
+            elif seen.get(stretch, doc) < doc:
+                found.append((doc, start, start + len(stretch)))
+            elif stretch in seen:  # again in its first document: what other surroundings repeat of it, they repeat here too
+                if not alone[anchor]:
+                    compared.append((doc, start, stretch))
             else:
                 seen[stretch] = doc
                 if anchor not in alone:
