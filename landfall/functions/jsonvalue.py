@@ -85,6 +85,10 @@ def number_text(d: Column) -> Column:
     )
 
 
+# Type of an integer literal too long for 64 bits; shorter decimals may have been written as 12.0.
+BEYOND_LONG = r"^DECIMAL\((19|[23]\d),0\)$"
+
+
 def value_text(value: Column) -> Column:
     """Text form of a JSON value, as used for partition values.
 
@@ -98,7 +102,7 @@ def value_text(value: Column) -> Column:
     return (
         F.when(value.isNull(), F.lit(None).cast("string"))
         .when(t == "VOID", "null")
-        .when(t.isin("STRING", "BOOLEAN", *INTEGER_TYPES), as_text)
+        .when(t.isin("STRING", "BOOLEAN", *INTEGER_TYPES) | t.rlike(BEYOND_LONG), as_text)
         .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"),
               number_text(F.try_variant_get(value, "$", "double")))
         .otherwise(F.to_json(value))

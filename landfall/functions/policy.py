@@ -24,7 +24,7 @@ ERROR_POLICY = [
 
 
 def _norm(col: Column) -> Column:
-    return F.lower(F.trim(col))
+    return F.lower(F.regexp_replace(col, r"(?U)^\s+|\s+$", ""))
 
 
 def _rule_matches(error_class: Column, error_kind: Column, cls: str, kinds: list[str] | None) -> Column:

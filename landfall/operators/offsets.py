@@ -93,7 +93,7 @@ def landed_keys(landed: DataFrame) -> DataFrame:
 
 def replay_filter(log: DataFrame, landed: DataFrame, topic: str) -> DataFrame:
     """Non-tombstone records of ``topic`` that the landed table does not hold yet."""
-    records = drop_tombstones(distinct_records(log.where(F.col("topic") == F.lit(topic)), "value", "timestamp"))
+    records = distinct_records(drop_tombstones(log.where(F.col("topic") == F.lit(topic))), "timestamp")
     return records.join(landed_keys(landed), ["topic", "partition", "offset"], "left_anti").select(
         "topic", "partition", "offset", "timestamp"
     )
@@ -247,8 +247,7 @@ def landing_freshness(log: DataFrame, landed: DataFrame, topic: str) -> DataFram
     every record as behind.
     """
     real = F.when(F.col("timestampType") != -1, F.col("timestamp"))
-    records = drop_tombstones(distinct_records(log.where(F.col("topic") == F.lit(topic)),
-                                               "value", "timestamp", "timestampType"))
+    records = distinct_records(drop_tombstones(log.where(F.col("topic") == F.lit(topic))), "timestamp", "timestampType")
     table = landed.where(F.col("kafka_topic") == F.lit(topic)).groupBy(
         F.col("kafka_topic").alias("topic"), F.col("kafka_partition").alias("partition")
     ).agg(F.max("kafka_offset").alias("_landed_max"),

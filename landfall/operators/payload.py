@@ -29,22 +29,11 @@ DEAD_LETTER_COLUMNS = ["topic", "partition", "offset", "timestamp", "value", "re
 
 def parse_status(log: DataFrame) -> DataFrame:
     """Each distinct record's payload as valid JSON, malformed, or missing."""
-    text = lossy_text(F.col("value"))
-    return (
-        distinct_records(log, "value")
-        .withColumn("_text", text)
-        .withColumn("_doc", parse_strict(F.col("_text")))
-        .select(
-            "topic",
-            "partition",
-            "offset",
-            F.when(F.col("value").isNull(), "missing")
-            .when(F.col("_doc").isNull(), "malformed")
-            .otherwise("valid")
-            .alias("status"),
-            F.when(F.col("_doc").isNotNull(), json_kind(F.col("_text"))).alias("json_type"),
-        )
-    )
+    parsed = log.withColumn("_text", lossy_text(F.col("value"))).withColumn("_doc", parse_strict(F.col("_text")))
+    status = (F.when(F.col("value").isNull(), "missing").when(F.col("_doc").isNull(), "malformed").otherwise("valid"))
+    judged = parsed.select("topic", "partition", "offset", status.alias("status"),
+                           F.when(F.col("_doc").isNotNull(), json_kind(F.col("_text"))).alias("json_type"))
+    return distinct_records(judged, "status", "json_type")
 
 
 def _first(names: Sequence[str], conds: Sequence[Column]) -> Column:

@@ -24,10 +24,11 @@ ISO_UTC = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z\
 
 def partition_skew(log: DataFrame) -> DataFrame:
     """Per partition: records, payload bytes, share of the topic and of its top key."""
-    rows = distinct_records(log, "key", "value")
+    # Copies are identical, so sizes are taken before they are dropped and payloads stay out of the shuffle.
+    rows = distinct_records(log.withColumn("size", F.coalesce(F.octet_length("value"), F.lit(0))), "key", "size")
     per_partition = rows.groupBy(*PARTITION_KEY).agg(
         F.count(F.lit(1)).alias("records"),
-        F.sum(F.coalesce(F.octet_length("value"), F.lit(0))).cast("long").alias("payload_bytes"),
+        F.sum("size").cast("long").alias("payload_bytes"),
     )
     top_key = (
         rows.where(F.col("key").isNotNull())
@@ -67,7 +68,7 @@ def approx_distinct_keys(log: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def payload_size_quantiles(log: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median, p90 and p99 payload sizes per topic, with exact count and max."""
-    rows = drop_tombstones(distinct_records(log, "value")).select("topic", F.octet_length("value").alias("size"))
+    rows = distinct_records(drop_tombstones(log).withColumn("size", F.octet_length("value")), "size")
     q = F.percentile_approx("size", [0.5, 0.9, 0.99], accuracy)
     return rows.groupBy("topic").agg(F.count(F.lit(1)).alias("records"), q.alias("_q"), F.max("size").alias("_max")) \
         .select(

@@ -34,7 +34,7 @@ def land_raw_records(spark: SparkSession, tables_dir: str, app_id: str = "lake-l
     """Land every record once in the six-column raw table (zstd) and read it back."""
     table = f"{run_dir(spark, 'raw')}/table"
     landing.land_raw(spark, _log(spark, tables_dir), table, app_id)
-    return spark.read.schema(RAW_KAFKA_ROWS).parquet(table)
+    return landing.read_rows(spark, table, RAW_KAFKA_ROWS)
 
 
 def _land_transactions(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
@@ -80,7 +80,7 @@ def conform_transactions(spark: SparkSession, tables_dir: str, stream: str = "pa
     table, dead = f"{root}/table", f"{root}/dead_letters"
     partition_by = ["transaction_date"] if any(f.path == "transaction_date" for f in fields) else []
     landing.land_typed(spark, _log(spark, tables_dir), table, dead, TRANSACTIONS, fields, partition_by)
-    ok = spark.read.parquet(table).select(
+    ok = spark.read.schema("topic string, partition int, offset long").parquet(table).select(
         "topic", "partition", "offset", F.lit(True).alias("valid"),
         F.lit(None).cast("string").alias("violation_field"), F.lit(None).cast("string").alias("violation_kind"))
     bad = read_back(spark, dead).select(
@@ -93,14 +93,14 @@ def land_neutral_records(spark: SparkSession, tables_dir: str, app_id: str = "ne
     """Land every record in the broker-neutral table (text coordinates, raw bytes)."""
     table = f"{run_dir(spark, 'neutral')}/table"
     landing.land_neutral(spark, _log(spark, tables_dir), table, app_id)
-    return spark.read.schema(NEUTRAL_ROWS).parquet(table)
+    return landing.read_rows(spark, table, NEUTRAL_ROWS)
 
 
 def land_shard_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land exported shard records in the broker-neutral table, each once."""
     table = f"{run_dir(spark, 'shards')}/table"
     landing.land_shards(spark, read_table(prepare(spark), tables_dir, "shard_records"), table)
-    return spark.read.schema(NEUTRAL_ROWS).parquet(table)
+    return landing.read_rows(spark, table, NEUTRAL_ROWS)
 
 
 def time_range_backfill(spark: SparkSession, tables_dir: str, start: str = "2024-03-10 00:00:00",
@@ -108,7 +108,7 @@ def time_range_backfill(spark: SparkSession, tables_dir: str, start: str = "2024
     """Land the raw table by day, then re-land one time range; rows of that range come back."""
     log = _log(spark, tables_dir)
     table = f"{run_dir(spark, 'backfill')}/table"
-    landing.land_raw(spark, log, table, "lake-landing-raw", by_day=True)
+    landing.land_raw(spark, log, table, "lake-landing-raw")
     return landing.backfill_range(spark, log, table, start, end)
 
 
@@ -134,26 +134,25 @@ def land_all_streams(spark: SparkSession, tables_dir: str) -> DataFrame:
                                           [cfg.topic], cfg.consumer_group, fields, codec)
             else:
                 landing.land_raw(spark, topic_log, table, cfg.consumer_group, codec)
+            landed = spark.read.schema(RAW_KAFKA_ROWS).parquet(table).select(
+                F.col("kafka_topic").alias("topic"), F.col("kafka_partition").alias("partition"),
+                F.lit(1).alias("_landed"), F.lit(0).alias("_dead"))
+            if fields:
+                landed = landed.unionByName(
+                    spark.read.schema("topic string, partition int").parquet(f"{root}/{cfg.stream_name}/dead_letters").select(
+                        "topic", "partition", F.lit(0).alias("_landed"), F.lit(1).alias("_dead")))
+            per_partition = landed.groupBy("topic", "partition").agg(
+                F.count(F.lit(1)).alias("records"), F.sum("_landed").cast("long").alias("landed"),
+                F.sum("_dead").cast("long").alias("dead_letters"),
+            )
+            next_offsets = topic_log.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
+            reports.append(
+                per_partition.join(next_offsets, ["topic", "partition"], "inner")
+                .select(F.lit(cfg.stream_name).alias("stream_name"), "topic", "partition", "records", "landed",
+                        "dead_letters", "next_offset")
+            )
         except Exception:
             LOG.exception("stream %s failed; the other streams go on", cfg.stream_name)
-            continue
-        landed = spark.read.parquet(table).select(
-            F.col("kafka_topic").alias("topic"), F.col("kafka_partition").alias("partition"),
-            F.lit(1).alias("_landed"), F.lit(0).alias("_dead"))
-        if fields:
-            landed = landed.unionByName(
-                spark.read.parquet(f"{root}/{cfg.stream_name}/dead_letters").select(
-                    "topic", "partition", F.lit(0).alias("_landed"), F.lit(1).alias("_dead")))
-        per_partition = landed.groupBy("topic", "partition").agg(
-            F.count(F.lit(1)).alias("records"), F.sum("_landed").cast("long").alias("landed"),
-            F.sum("_dead").cast("long").alias("dead_letters"),
-        )
-        next_offsets = topic_log.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
-        reports.append(
-            per_partition.join(next_offsets, ["topic", "partition"], "inner")
-            .select(F.lit(cfg.stream_name).alias("stream_name"), "topic", "partition", "records", "landed",
-                    "dead_letters", "next_offset")
-        )
     if not reports:
         return spark.createDataFrame([], "stream_name string, topic string, partition int, records bigint, "
                                          "landed bigint, dead_letters bigint, next_offset bigint")

@@ -25,6 +25,7 @@ from landfall.sources.tables import LANDED_KEY, RECORD_KEY
 
 NEUTRAL_KEY = ["stream_topic", "stream_partition", "stream_offset"]
 PROGRESS_DIR = "_progress"
+DAY = "landing_day"
 DEAD_LETTER_KEY = RECORD_KEY
 
 
@@ -51,50 +52,29 @@ def stored_progress(spark: SparkSession, table: str) -> DataFrame | None:
     return spark.read.parquet(path).groupBy("app_id", "topic", "partition").agg(F.max("version").alias("version"))
 
 
-def pending_records(spark: SparkSession, log: DataFrame, table: str, app_id: str) -> DataFrame:
-    """Log records above the progress ``app_id`` stored with ``table``; all records before any.
+def by_day(rows: DataFrame, timestamp: str) -> DataFrame:
+    """Adds the UTC day of the record time, by which raw and neutral tables are laid out.
 
-    Markers are stored only after a run's rows are written, so every record
-    at or below a partition's marker is in the table already.  Records above
-    it may still be there (a run that stopped after writing and before
-    storing its marker); the idempotent append skips those.
+    A redelivered copy carries the same time, so it is looked for in one day's files only.
     """
-    progress = stored_progress(spark, table)
-    if progress is None:
-        return log
-    done = progress.where(F.col("app_id") == F.lit(app_id)).select("topic", "partition",
-                                                                   F.col("version").alias("_done"))
-    return (
-        log.join(done, ["topic", "partition"], "left")
-        .where(F.col("_done").isNull() | (F.col("offset") > F.col("_done")))
-        .drop("_done")
-    )
-
+    return rows.withColumn(DAY, F.to_date(timestamp).cast("string"))
 
-RAW_RANGE = (["kafka_topic", "kafka_partition"], "kafka_offset")
 
-
-def _as_landed_keys(log: DataFrame) -> DataFrame:
-    return log.select(F.col("topic").alias("kafka_topic"), F.col("partition").alias("kafka_partition"),
-                      F.col("offset").alias("kafka_offset"))
+def read_rows(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """The declared columns of a raw or neutral table."""
+    return spark.read.schema(schema).parquet(table).select(*schema.names)
 
 
 def land_raw(spark: SparkSession, log: DataFrame, table: str, app_id: str, codec: str = "zstd",
-             by_day: bool = False, keep_rows: bool = False) -> Appended:
-    """Land every distinct non-tombstone record in the six-column raw table.
+             keep_rows: bool = False) -> Appended:
+    """Land every distinct non-tombstone record in the six-column raw table, laid out by day.
 
-    Payloads are never parsed, so no record is rejected for its content.
-    With ``by_day`` the table is laid out by the UTC day of the record time,
-    which lets a backfill replace a time range without rewriting the rest.
+    Payloads are never parsed, so no record is rejected for its content.  What
+    is pending is decided by the records' coordinates: one that arrives late,
+    below offsets landed before, lands too.
     """
-    pending = pending_records(spark, log, table, app_id)
-    rows = raw_records(pending)
-    cols = []
-    if by_day:
-        rows = rows.withColumn("landing_day", F.to_date("kafka_timestamp").cast("string"))
-        cols = ["landing_day"]
-    written = append_new(rows, table, LANDED_KEY, cols, codec, keep_rows=keep_rows, ranged_by=RAW_RANGE,
-                         ranges_from=_as_landed_keys(pending))
+    written = append_new(by_day(raw_records(log), "kafka_timestamp"), table, LANDED_KEY, [DAY], codec, keep_rows=keep_rows,
+                         fixed_schema=True)
     store_progress(log, table, app_id)
     return written
 
@@ -117,13 +97,12 @@ def land_transactions(
     lost), then split into landed rows and dead letters.
     """
     fields = list(fields)
-    pending = pending_records(spark, log, table, app_id)
-    classified = classify_transactions(pending, topics, fields).drop("_doc").persist()
+    classified = classify_transactions(log, topics, fields).drop("_doc").persist()
     try:
         landed = append_new(landed_rows(classified, fields), table, LANDED_KEY, fields, codec, merge_schema=True,
-                            keep_rows=keep_rows, ranged_by=RAW_RANGE)
+                            keep_rows=keep_rows, fixed_schema=True)
         dead = append_new(dead_letters(classified), dead_letter_table, DEAD_LETTER_KEY, (), codec,
-                          keep_rows=keep_rows, ranged_by=(["topic", "partition"], "offset"))
+                          keep_rows=keep_rows, fixed_schema=True)
     finally:
         classified.unpersist()
     store_progress(log.where(F.col("topic").isin(list(topics))), table, app_id)
@@ -169,7 +148,7 @@ def land_typed(
 
 def land_neutral(spark: SparkSession, log: DataFrame, table: str, app_id: str, codec: str = "zstd") -> Appended:
     """Land every distinct non-tombstone record in the broker-neutral raw table."""
-    written = append_new(neutral_records(pending_records(spark, log, table, app_id)), table, NEUTRAL_KEY, (), codec)
+    written = append_new(by_day(neutral_records(log), "message_timestamp"), table, NEUTRAL_KEY, [DAY], codec, fixed_schema=True)
     store_progress(log, table, app_id)
     return written
 
@@ -199,7 +178,8 @@ def land_shards(spark: SparkSession, shards: DataFrame, table: str, codec: str =
         )
         rows = rows.join(stored, ["stream_topic", "stream_partition"], "left") \
             .where(F.col("_after").isNull() | newer).drop("_after")
-    written = append_new(rows, table, NEUTRAL_KEY, (), codec, keep_rows=keep_rows)
+    written = append_new(by_day(rows, "message_timestamp"), table, NEUTRAL_KEY, [DAY], codec, keep_rows=keep_rows,
+                         fixed_schema=True)
     positions = spark.read.schema(NEUTRAL_ROWS).parquet(table).select(
         "stream_topic", "stream_partition", "stream_offset")
     if after is not None:
@@ -246,34 +226,36 @@ def backfill_range(spark: SparkSession, log: DataFrame, table: str, start: str,
     """
     lo, hi = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
     in_range = (F.col("timestamp") >= lo) & (F.col("timestamp") < hi) & (F.col("timestampType") != -1)
-    fresh = raw_records(log.where(in_range)).withColumn(
-        "landing_day", F.to_date("kafka_timestamp").cast("string")
-    )
-    schema = StructType([*RAW_KAFKA_ROWS.fields, StructField("landing_day", StringType(), True)])
-    days = fresh.select("landing_day").distinct()
+    fresh = by_day(raw_records(log.where(in_range)), "kafka_timestamp")
+    schema = StructType([*RAW_KAFKA_ROWS.fields, StructField(DAY, StringType(), True)])
     if path_exists(spark, table):
-        current = spark.read.schema(schema).parquet(table).join(days, "landing_day", "left_semi")
+        last = F.to_date(hi - F.expr("interval 1 microsecond"))
+        current = spark.read.schema(schema).parquet(table).where(F.col(DAY).cast("date").between(F.to_date(lo), last))
+        held = {r[0] for r in current.select(DAY).distinct().collect()}
         kept = current.where(
             ~((F.col("kafka_timestamp") >= lo) & (F.col("kafka_timestamp") < hi)
               & (F.col("kafka_timestamp_type") != "NoTimestampType"))
         )
         replacement = kept.unionByName(fresh)
     else:
-        replacement = fresh
+        replacement, held = fresh, set()
     staging = staging or f"{table.rstrip('/')}-backfill-{uuid.uuid4().hex[:8]}"
-    write_table(replacement, staging, "error_if_exists", ["landing_day"], codec)
+    write_table(replacement, staging, "error_if_exists", [DAY], codec)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        (spark.read.schema(schema).parquet(staging).write.mode("overwrite")
+        staged = spark.read.schema(schema).parquet(staging)
+        for day in held - {r[0] for r in staged.select(DAY).distinct().collect()}:  # days that lose all their rows
+            spark.createDataFrame([], RAW_KAFKA_ROWS).write.mode("overwrite").parquet(f"{table}/{DAY}={day}")
+        (staged.write.mode("overwrite")
          .option("compression", SPARK_CODECS.get(codec, codec))
-         .partitionBy("landing_day").parquet(table))
+         .partitionBy(DAY).parquet(table))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     return spark.read.schema(schema).parquet(table).where(
         (F.col("kafka_timestamp") >= lo) & (F.col("kafka_timestamp") < hi)
         & (F.col("kafka_timestamp_type") != "NoTimestampType")
-    ).drop("landing_day")
+    ).drop(DAY)
 
 
 def read_landed_table(spark: SparkSession, table: str, fields: Sequence[str] = PARTITION_COLUMNS) -> DataFrame:

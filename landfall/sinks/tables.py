@@ -105,6 +105,7 @@ def write_table(
     merge_schema: bool = False,
     overwrite_schema: bool = False,
     max_records_per_file: int = DEFAULT_MAX_RECORDS_PER_FILE,
+    existing: StructType | None = None,
 ) -> None:
     """Write ``df`` as a Parquet table, checking schema changes first.
 
@@ -114,8 +115,9 @@ def write_table(
     """
     spark = df.sparkSession
     spark_mode = spark_write_mode(mode)
-    check_schema_change(table_schema(spark, path) if mode in ("append", "overwrite") else None,
-                        df.schema, mode, merge_schema, overwrite_schema)
+    if existing is None and mode in ("append", "overwrite"):
+        existing = table_schema(spark, path)
+    check_schema_change(existing, df.schema, mode, merge_schema, overwrite_schema)
     data = df.hint("rebalance", *partition_columns) if partition_columns else df
     writer = (
         data.write.mode(spark_mode)
@@ -155,28 +157,34 @@ def append_new(
     merge_schema: bool = False,
     keep_rows: bool = False,
     metrics: dict[str, F.Column] | None = None,
-    ranged_by: tuple[Sequence[str], str] | None = None,
-    ranges_from: DataFrame | None = None,
+    fixed_schema: bool = False,
 ) -> Appended:
     """Append only rows whose key the table does not hold yet: an idempotent append.
 
     Redelivered or replayed records, and records a crashed run wrote before
     its progress was stored, are skipped by an anti-join on the key.  The
-    count comes from an observed metric of the write itself.  With
+    count comes from an observed metric of the write itself.  Copies of a
+    record lie in the same table partition, so only the partitions that the
+    rows belong to are searched.  ``fixed_schema`` says that the table always
+    has the rows' schema, which saves reading it from the files.  With
     ``keep_rows`` the pending rows are first materialised by a reliable
     checkpoint, so they can be returned after they are in the table.
     """
     spark = rows.sparkSession
-    existing = table_schema(spark, path)
+    existing = (rows.schema if path_exists(spark, path) else None) if fixed_schema else table_schema(spark, path)
     if existing is not None:
-        held = spark.read.schema(existing).parquet(path).select(*key)
+        held = spark.read.schema(existing).parquet(path)
+        if partition_columns:
+            held = held.where(_touched(rows, partition_columns[0]))
+        held = held.select(*key)
         rows = rows.join(held, list(key), "left_anti").select(*rows.columns)
     if keep_rows:
         shared_dir(spark)
         rows = rows.checkpoint(eager=True)
     seen = Observation()
     observed = [F.count(F.lit(1)).alias("rows"), *[c.alias(n) for n, c in (metrics or {}).items()]]
-    write_table(rows.observe(seen, *observed), path, "append", partition_columns, codec, merge_schema=merge_schema)
+    write_table(rows.observe(seen, *observed), path, "append", partition_columns, codec, merge_schema=merge_schema,
+                existing=existing)
     try:
         metrics = dict(seen.get)
     except Exception:
@@ -185,23 +193,11 @@ def append_new(
     return Appended(metrics, rows if keep_rows else None)
 
 
-MAX_RANGE_TERMS = 512
-
-
-def _range_filter(rows: DataFrame, groups: Sequence[str], offset: str) -> F.Column:
-    """A pushed-down filter covering each group's [min, max] offset of ``rows``."""
-    ranges = rows.groupBy(*groups).agg(F.min(offset).alias("_lo"), F.max(offset).alias("_hi")).collect()
-    if not ranges:
-        return F.lit(False)
-    if len(ranges) > MAX_RANGE_TERMS:
-        return F.col(offset).between(min(r["_lo"] for r in ranges), max(r["_hi"] for r in ranges))
-    cond = None
-    for r in ranges:
-        term = F.col(offset).between(r["_lo"], r["_hi"])
-        for g in groups:
-            term = term & (F.col(g) == F.lit(r[g]))
-        cond = term if cond is None else cond | term
-    return cond
+def _touched(rows: DataFrame, column: str) -> F.Column:
+    """A partition filter for the folders that ``rows`` belong to; only their names reach this process."""
+    names = [r[0] for r in rows.select(column).distinct().collect()]
+    touched = F.col(column).isin([n for n in names if n])
+    return touched if all(names) else touched | F.col(column).isNull()
 
 
 def compact_table(

@@ -55,7 +55,7 @@ def kafka_source_options(
         "subscribe": _require(topic, "topic"),
         "groupIdPrefix": _require(consumer_group, "consumer_group"),
         "includeHeaders": "true",
-        "failOnDataLoss": "false",
+        "failOnDataLoss": "true",
     }
     policy = auto_offset_reset or "earliest"
     if policy not in OFFSET_POLICIES:

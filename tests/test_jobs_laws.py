@@ -30,7 +30,7 @@ def test_bounded_batches_cover_every_record_once(spark, sf001):
 def test_backfill_replaces_only_its_range(spark, sf001):
     log = read_table(spark, sf001, "topic_log")
     table = f"{run_dir(spark, 'backfill-law')}/table"
-    land_raw(spark, log, table, "tests", by_day=True)
+    land_raw(spark, log, table, "tests")
     before = spark.read.parquet(table)
     outside = before.where(~((F.col("kafka_timestamp") >= "2024-03-10") & (F.col("kafka_timestamp") < "2024-03-11")))
     kept = outside.drop("landing_day").checkpoint(eager=True)
