@@ -41,7 +41,9 @@ from landfall.session import stored
 PART_CHARS = 16_384
 #: Characters before which a word (or blank run) is encoded by the library, and above which the lattice is searched.
 WORD_CHARS = 512
-KEPT_WORDS = 1_000_000
+#: Words kept between steps, and texts encoded together, in bytes; both bound the memory of a task.
+KEPT_WORDS = 200_000
+ENCODED_BYTES = 4 << 20
 
 BLANK = "▁"
 WORD = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+$")
@@ -66,8 +68,8 @@ class Codec:
                                   else b"" if self.model.is_control(i)
                                   else self.model.id_to_piece(i).replace(BLANK, " ").encode() for i in range(size)], pa.binary())
         self.words: dict[str, list[int]] = {}
-        self.fits = lru_cache(1 << 20)(self._fits)
-        self.is_piece = lru_cache(1 << 18)(self._is_piece)
+        self.fits = lru_cache(1 << 17)(self._fits)
+        self.is_piece = lru_cache(1 << 17)(self._is_piece)
 
     def bare(self, texts: list[str]) -> list[list[int]]:
         """Ids of marked texts as they stand: a line feed, which joins nothing, shields them from the added blank."""
@@ -290,7 +292,7 @@ def encoded(docs: DataFrame, model_path: str, part_chars: int = PART_CHARS) -> D
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            steps = [codec(model_path).encode(texts[step]) for step in byte_steps(texts)]
+            steps = [codec(model_path).encode(texts[step]) for step in byte_steps(texts, ENCODED_BYTES)]
             yield pa.concat_arrays(steps) if steps else pa.array([], pa.list_(pa.int32()))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from landfall.llm.words import byte_steps, split_words, sums_by_text
 
 #: Distinct words whose counts a worker keeps between steps.
-KEPT_WORDS = 2_000_000
+KEPT_WORDS = 800_000
 CONTEXT_TOKENS = 2048
 
 
