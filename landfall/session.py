@@ -60,3 +60,10 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     path = run_dir(spark, name) + "/table"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def text_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Hand texts to Python tasks in smaller batches than Spark's default, unless the session asks for fewer rows."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if int(spark.conf.get(key)) > rows:
+        spark.conf.set(key, str(rows))
