@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from landfall.session import text_batches
+
 WHITE_SPACE = b" \t\n\v\f\r"
 #: Bytes of contents that one hash table may hold.
 TABLE_BYTES = 64 << 20
@@ -145,6 +147,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     empty texts are one class.  Rows that repeat a doc_id and content count in
     group_size and stay or go together.  Other columns of ``docs`` are not read.
     """
+    text_batches(docs.sparkSession)
     rows = docs.select("doc_id", content_digest("text").alias("digest"))
     return rows.join(content_classes(docs), "digest").select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from landfall.llm.components import connected_components
 from landfall.llm.words import byte_steps, mixed, shingles
-from landfall.session import stored
+from landfall.session import stored, text_batches
 
 #: Words in an n-gram, and the least similarity of a link.
 WORDS = 5
@@ -189,6 +189,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     and n_links the number of other documents that this one is linked to.  Null and
     empty texts, and rows without a doc_id, are linked to nothing.
     """
+    text_batches(docs.sparkSession)
     sketches = stored(docs.select("doc_id", "text").mapInArrow(
         _sketches, "doc_id long, n_grams long, set_id binary, signature binary, bands array<long>"), "sketches")
     full = sketches.filter("n_grams > 0 and doc_id is not null")

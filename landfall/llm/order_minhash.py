@@ -22,6 +22,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.session import text_batches
+
 #: Code points in a k-mer (three times four), sketches in a fingerprint, and k-mers kept by each sketch.
 K = 12
 SKETCHES = 64
@@ -160,6 +162,7 @@ def order_fingerprints(docs: DataFrame) -> DataFrame:
     Texts are shuffled once, to stretches of consecutive ids.  The first row of a
     stretch is also sent, as a guest, to the stretch before it, whose last row it follows.
     """
+    text_batches(docs.sparkSession)
     order = F.coalesce("doc_id", F.lit(-(1 << 63)))
     rows = docs.select("doc_id", "text", order.alias("order"), order.cast("double").alias("rank"))
     cuts = Bucketizer(splits=_cuts(rows), inputCol="rank", outputCol="stretch", handleInvalid="keep")

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landfall.llm.words import byte_steps
-from landfall.session import stored
+from landfall.session import stored, text_batches
 
 #: Longer texts are split into parts of so many characters.
 PART_CHARS = 16_384
@@ -286,14 +286,24 @@ _STATE_FIELDS = pa.schema([("key", pa.int64()), ("part", pa.int32()), ("entry",
 _PART_FIELDS = pa.schema([("key", pa.int64()), ("part", pa.int32()), ("around", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
 
 
-def encoded(docs: DataFrame, model_path: str, part_chars: int = PART_CHARS) -> DataFrame:
-    """doc_id, text and token_ids of every row of ``docs``; null and empty texts have no tokens."""
+def token_ids(docs: DataFrame, model_path: str, part_chars: int = PART_CHARS) -> DataFrame:
+    """Per row: doc_id, n_tokens, token_ids, and round_trip: the ids decode to the text.
 
-    @F.arrow_udf(T.ArrayType(T.IntegerType()))
+    The ids are those of the model's own library.  A text that holds U+2581 itself
+    does not come back, since pieces use it for blanks; null and empty texts have no
+    tokens and come back as empty.
+    """
+    text_batches(docs.sparkSession)
+    both = T.StructType([T.StructField("token_ids", T.ArrayType(T.IntegerType())), T.StructField("round_trip", T.BooleanType())])
+
+    @F.arrow_udf(both)
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            steps = [codec(model_path).encode(texts[step]) for step in byte_steps(texts, ENCODED_BYTES)]
-            yield pa.concat_arrays(steps) if steps else pa.array([], pa.list_(pa.int32()))
+            parts = [(pa.array([], pa.list_(pa.int32())), pa.array([], pa.bool_()))]
+            for step in byte_steps(texts, ENCODED_BYTES):
+                ids = codec(model_path).encode(texts[step])
+                parts.append((ids, pc.equal(codec(model_path).decode(ids), pc.fill_null(texts[step], ""))))
+            yield pa.StructArray.from_arrays([pa.concat_arrays(p) for p in zip(*parts)], ["token_ids", "round_trip"])
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -305,10 +315,12 @@ def encoded(docs: DataFrame, model_path: str, part_chars: int = PART_CHARS) -> D
 
     rows = docs.select("doc_id", "text")
     long = F.coalesce(F.length("text") > part_chars, F.lit(False))
-    short = rows.filter(~long).select("doc_id", "text", encode("text").alias("token_ids"))
+    short = rows.filter(~long).select("doc_id", encode("text").alias("coded")).select("doc_id", "coded.*")
     giant = stored(rows.filter(long).withColumn("key", F.monotonically_increasing_id()), "giant-texts")
     parts = stored(giant.select("key", "text").mapInArrow(split, "key long, part int, around string, start int, end int"), "text-parts")
-    return short.unionByName(giant.join(_scanned(parts.repartition("key", "part"), model_path), "key").drop("key"))
+    joined = giant.join(_scanned(parts.repartition("key", "part"), model_path), "key").select(
+        "doc_id", "token_ids", (decoded("token_ids", model_path) == F.col("text")).alias("round_trip"))
+    return short.unionByName(joined).select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", "round_trip")
 
 
 def decoded(token_ids: str, model_path: str):
@@ -322,17 +334,6 @@ def decoded(token_ids: str, model_path: str):
     return decode(token_ids)
 
 
-def token_ids(docs: DataFrame, model_path: str) -> DataFrame:
-    """Per row: doc_id, n_tokens, token_ids, and round_trip: the ids decode to the text.
-
-    The ids are those of the model's own library.  A text that holds U+2581 itself
-    does not come back, since pieces use it for blanks; null counts as empty.
-    """
-    return encoded(docs, model_path).select(
-        "doc_id", F.size("token_ids").alias("n_tokens"), "token_ids",
-        (decoded("token_ids", model_path) == F.coalesce("text", F.lit(""))).alias("round_trip"))
-
-
 def documents_token_ids(spark: SparkSession, tables: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Token ids of all documents of a tables folder under the piece vocabulary in the tokenizer folder."""
     folder = tokenizer_folder or os.environ["TOKENIZER_DIR"]

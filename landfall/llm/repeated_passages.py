@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm.words import byte_steps, mixed
+from landfall.session import text_batches
 
 #: Bytes of a passage and of an anchor.
 PASSAGE = 50
@@ -355,6 +356,7 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     bytes.  A null text counts as empty, a row without doc_id keeps its whole text
     and is compared with nothing, and rows that repeat a doc_id are one document.
     """
+    text_batches(docs.sparkSession)
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select("doc_id", "text").filter("doc_id is not null")
     shared = (texts.mapInArrow(_anchors(buckets), PAIR_SCHEMA).repartition(buckets, "bucket")

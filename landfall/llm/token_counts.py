@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landfall.llm.words import byte_steps, split_words, sums_by_text
+from landfall.session import text_batches
 
 #: Distinct words whose counts a worker keeps between steps.
 KEPT_WORDS = 800_000
@@ -69,6 +70,7 @@ def token_count(text: str, tokenizer_path: str) -> Column:
 
 def token_counts(docs: DataFrame, tokenizer_path: str, limit: int = CONTEXT_TOKENS) -> DataFrame:
     """Per row: doc_id, n_bytes (UTF-8), n_tokens, over_limit (more than ``limit`` tokens)."""
+    text_batches(docs.sparkSession)
     counted = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
                           token_count("text", tokenizer_path).alias("n_tokens"))
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landfall.llm.words import Words, byte_steps, split_words
-from landfall.session import stored
+from landfall.session import stored, text_batches
 
 #: Bounds of the training sample: confirmed toxic and unlabelled documents.
 POSITIVES = 2000
@@ -162,6 +162,7 @@ def train(x: np.ndarray, toxic: np.ndarray, prior: float, steps: int = 400, rate
 
 def fit(docs: DataFrame, labels: DataFrame) -> Model:
     """Train on the bounded sample; only feature bits of the sampled texts reach the driver."""
+    text_batches(docs.sparkSession)
     sample, prior = training_sample(docs, labels)
     features = telling_features(sample)
     known = positions(features)
