@@ -188,7 +188,7 @@ def _cuts(rows: DataFrame) -> list[float]:
     """Ids that cut the rows into about as many equal stretches as there are shuffle partitions."""
     n = _partitions(rows)
     inner = rows.approxQuantile("rank", [i / n for i in range(1, n)], 0.2 / n) if n > 1 else []
-    return [float("-inf"), *sorted(set(inner)), float("inf")]
+    return [float("-inf"), *sorted({0.0, *inner}), float("inf")]  # a Bucketizer needs a cut at least
 
 
 def documents_order_fingerprints(spark: SparkSession, tables: str) -> DataFrame:

@@ -178,8 +178,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
         return pa.array(rows, pa.binary())
 
     rows = sample.select("toxic", bits("ids").alias("bits")).toArrow()
-    packed = np.frombuffer(b"".join(rows["bits"].to_pylist()), np.uint8).reshape(len(rows), -1)
-    x = np.unpackbits(packed, axis=1)[:, :len(features)] if len(rows) else np.zeros((0, len(features)))
+    packed = np.frombuffer(b"".join(rows["bits"].to_pylist()), np.uint8).reshape(-1, FEATURES // 8)
+    x = np.unpackbits(packed, axis=1)[:, :len(features)]
     order = np.lexsort((*packed.T[:8], rows["toxic"].to_numpy()))  # the same for any order of the sample's rows
     weights, bias = train(x[order], rows["toxic"].to_numpy()[order], prior)
     return Model(features, weights, bias)

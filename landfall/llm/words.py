@@ -71,18 +71,19 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 def word_hashes(distinct: pa.Array) -> np.ndarray:
-    """A 64-bit hash of every (non-empty) word, the same in every process."""
+    """A 64-bit hash of every word, the same in every process."""
     if not len(distinct):
         return np.zeros(0, np.uint64)
     data = np.frombuffer(b"".join(distinct.cast(pa.binary()).to_pylist()), np.uint8)
     lengths = pc.binary_length(distinct).to_numpy(zero_copy_only=False).astype(np.int64)
     starts = np.cumsum(lengths) - lengths
-    powers = np.full(int(lengths.max()), 0x100000001B3, np.uint64)
+    powers = np.full(max(1, int(lengths.max())), 0x100000001B3, np.uint64)
     powers[0] = 1
     powers = np.cumprod(powers)
     place = np.arange(len(data)) - np.repeat(starts, lengths)
     spread = mixed(np.arange(1, 257, dtype=np.uint64))
-    return mixed(np.add.reduceat(spread[data] * powers[place], starts) + lengths.astype(np.uint64))
+    values = np.append(spread[data] * powers[place], np.uint64(0))  # an empty word may come last
+    return mixed(np.add.reduceat(values, starts) + lengths.astype(np.uint64))
 
 
 def shingles(texts: pa.Array, width: int) -> list[np.ndarray]:
