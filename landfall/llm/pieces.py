@@ -41,9 +41,8 @@ from landfall.session import stored, text_batches
 PART_CHARS = 16_384
 #: Characters before which a word (or blank run) is encoded by the library, and above which the lattice is searched.
 WORD_CHARS = 512
-#: Words kept between steps, and texts encoded together, in bytes; both bound the memory of a task.
-KEPT_WORDS = 200_000
-ENCODED_BYTES = 4 << 20
+#: Texts encoded together, in bytes.
+ENCODED_BYTES = 2 << 20
 
 BLANK = "▁"
 WORD = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+$")
@@ -55,7 +54,7 @@ def marked(text: str | None) -> str:
 
 
 class Codec:
-    """One model's encoder and decoder with a bounded memory of words."""
+    """One model's encoder and decoder."""
 
     def __init__(self, path: str):
         import sentencepiece
@@ -67,9 +66,8 @@ class Codec:
         self.surfaces = pa.array([bytes([int(self.model.id_to_piece(i)[1:-1], 16)]) if self.model.is_byte(i)
                                   else b"" if self.model.is_control(i)
                                   else self.model.id_to_piece(i).replace(BLANK, " ").encode() for i in range(size)], pa.binary())
-        self.words: dict[str, list[int]] = {}
-        self.fits = lru_cache(1 << 17)(self._fits)
-        self.is_piece = lru_cache(1 << 17)(self._is_piece)
+        self.fits = lru_cache(1 << 15)(self._fits)
+        self.is_piece = lru_cache(1 << 15)(self._is_piece)
 
     def bare(self, texts: list[str]) -> list[list[int]]:
         """Ids of marked texts as they stand: a line feed, which joins nothing, shields them from the added blank."""
@@ -84,15 +82,9 @@ class Codec:
         return both == a + b
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
-        new = [w for w in words if w not in self.words]
-        if len(self.words) + len(new) > KEPT_WORDS:
-            self.words, new = {}, words
-        short = [w for w in new if len(w) <= WORD_CHARS]
-        self.words.update(zip(short, self.bare(short), strict=True))
-        for word in new:
-            if len(word) > WORD_CHARS:
-                self.words[word] = self.scan(word)
-        return [self.words[w] for w in words]
+        """Ids of distinct words or blank runs, long ones by the scan."""
+        short = self.bare([w if len(w) <= WORD_CHARS else "" for w in words])
+        return [ids if len(word) <= WORD_CHARS else self.scan(word) for word, ids in zip(words, short, strict=True)]
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Ids of each text; null and empty texts have none."""
