@@ -17,6 +17,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     never gathered in one task.
     """
     links = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct()
+    links = stored(links, "edges")  # every step reads them several times
     before = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))

@@ -195,7 +195,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     full = sketches.filter("n_grams > 0 and doc_id is not null")
     sets = full.groupBy("set_id").agg(F.min("doc_id").alias("id"), F.countDistinct("doc_id").alias("copies"))
     sets = stored(sets, "sets")
-    first = full.withColumnRenamed("doc_id", "id").join(sets, ["id", "set_id"]).dropDuplicates(["id"]).select("id", "copies", "signature", "bands")
+    first = stored(full.withColumnRenamed("doc_id", "id").join(sets, ["id", "set_id"]).dropDuplicates(["id"])
+                   .select("id", "copies", "signature", "bands"), "first-of-sets")
     banded = first.select("id", F.explode("bands").alias("band"))
     buckets = banded.groupBy("band").agg(F.min("id").alias("b"), F.count("*").alias("n")).filter("n > 1").drop("n")
     groups = connected_components(banded.join(buckets, "band").select(F.col("id").alias("a"), "b"))

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts handled together; bounds the memory of one step however large the Arrow batches are.
-STEP_BYTES = 8 << 20
+STEP_BYTES = 4 << 20
 
 
 class Words(NamedTuple):
