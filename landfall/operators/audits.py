@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from landfall.functions.headers import present_entries
 from landfall.functions.text import replacement_count, valid_utf8
 from landfall.operators.offsets import landed_keys
-from landfall.operators.payload import classify_transactions
+from landfall.operators.payload import judged_records
 from landfall.operators.records import timestamp_type_name
 from landfall.operators.scans import digit_levels, offset_levels, running_max_before
-from landfall.sources.tables import LANDED_KEY, SHARD_KEY, distinct_records
+from landfall.sources.tables import LANDED_KEY, RECORD_KEY, SHARD_KEY, distinct_records
 
 PARTITION_KEY = ["topic", "partition"]
 ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -56,7 +56,7 @@ def landed_gap_audit(log: DataFrame, landed: DataFrame, topic: str) -> DataFrame
     """Records that should be landed (below the partition's highest landed offset) but are not."""
     keys = landed_keys(landed)
     highest = keys.groupBy(*PARTITION_KEY).agg(F.max("offset").alias("_max"))
-    landing = classify_transactions(log, [topic]).where(F.col("reason").isNull())
+    landing = judged_records(log, [topic]).where(F.col("reason").isNull())
     return (
         landing.join(highest, PARTITION_KEY, "inner")
         .where(F.col("offset") < F.col("_max"))
@@ -96,7 +96,7 @@ def out_of_order_timestamps(log: DataFrame) -> DataFrame:
 
 def late_transactions(log: DataFrame, topic: str) -> DataFrame:
     """Landed transactions dated more than a day before the day they were logged."""
-    landing = classify_transactions(log, [topic]).where(
+    landing = judged_records(log, [topic]).where(
         F.col("reason").isNull() & (F.col("timestampType") != -1)
     )
     tdate = iso_date(F.col("transaction_date"))
@@ -167,11 +167,10 @@ def shard_sequence_check(shards: DataFrame) -> DataFrame:
 def invalid_utf8_records(log: DataFrame) -> DataFrame:
     """Records whose key, payload or header values are not valid UTF-8.
 
-    One pass over the distinct records: the key, the payload and each header
-    key's non-NULL values are checked with array functions, then the
-    invalid fields are exploded.
+    One pass over the log: the key, the payload and each header key's
+    non-NULL values are checked with array functions.  Only records with
+    invalid fields, and only the names of those, go on to de-duplication.
     """
-    rows = distinct_records(log, "key", "value", "headers")
     entries = present_entries(F.col("headers"))
     header_fields = F.transform(
         F.array_distinct(F.transform(entries, lambda e: e["key"])),
@@ -190,7 +189,9 @@ def invalid_utf8_records(log: DataFrame) -> DataFrame:
 
     fields = F.concat(F.array(field("key"), field("value")), header_fields)
     return (
-        rows.select("topic", "partition", "offset", F.explode(F.filter(fields, lambda f: f["bad"])).alias("f"))
+        log.select(*RECORD_KEY, F.filter(fields, lambda f: f["bad"]).alias("found"))
+        .where(F.size("found") > 0).dropDuplicates(RECORD_KEY)
+        .select(*RECORD_KEY, F.explode("found").alias("f"))
         .select("topic", "partition", "offset", F.col("f.field").alias("field"),
                 F.col("f.replacements").cast("long").alias("replacements"))
     )
@@ -198,7 +199,7 @@ def invalid_utf8_records(log: DataFrame) -> DataFrame:
 
 def partition_value_anomalies(log: DataFrame, topic: str) -> DataFrame:
     """Landed partition values that look wrong, with how many records carry each."""
-    landing = classify_transactions(log, [topic]).where(F.col("reason").isNull())
+    landing = judged_records(log, [topic]).where(F.col("reason").isNull())
     pairs = landing.select(
         F.explode(
             F.array(

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions import policy
-from landfall.operators.payload import PARTITION_COLUMNS, dead_letters, with_partition_values
+from landfall.operators.payload import PARTITION_COLUMNS, with_partition_values
+from landfall.sources.tables import RECORD_KEY
 
 PARTITION_KEY = ["topic", "partition"]
 
@@ -57,26 +58,26 @@ def record_accounting(log: DataFrame, topics: Sequence[str], group_cols: Sequenc
                       fields: Sequence[str] = PARTITION_COLUMNS) -> DataFrame:
     """Every log row as tombstone, replay, landed or dead letter, per group.
 
-    One de-duplication (which also counts copies), one parse of each
-    distinct record and one aggregate: nothing is scanned twice.
+    Every copy is parsed where it is read, so the de-duplication (which also
+    counts copies) shuffles two flags and a size instead of the payload.
     """
     group_cols = list(group_cols)
+    rows = log.where(F.col("topic").isin(list(topics))).select(*RECORD_KEY, "value")
     per_record = (
-        log.where(F.col("topic").isin(list(topics)))
-        .groupBy("topic", "partition", "offset")
-        .agg(F.count(F.lit(1)).alias("_copies"), F.first("value").alias("value"))
-    )
-    tombstone = F.col("value").isNull()
-    parsed = with_partition_values(per_record.where(~tombstone), fields).unionByName(
-        per_record.where(tombstone).withColumn("reason", F.lit(None).cast("string")), allowMissingColumns=True
-    )
-    return parsed.groupBy(*group_cols).agg(
+        with_partition_values(rows, fields)
+        .select(*RECORD_KEY, F.col("value").isNull().alias("_tombstone"), F.col("reason").isNull().alias("_lands"),
+                F.octet_length("value").alias("_size"))
+        .groupBy(*RECORD_KEY)
+        .agg(F.count(F.lit(1)).alias("_copies"), *[F.first(c).alias(c) for c in ("_tombstone", "_lands", "_size")])
+    )
+    tombstone = F.col("_tombstone")
+    return per_record.groupBy(*group_cols).agg(
         F.sum("_copies").cast("long").alias("rows_read"),
         (F.sum("_copies") - F.count(F.lit(1))).cast("long").alias("replays"),
         F.count_if(tombstone).alias("tombstones"),
-        F.count_if(~tombstone & F.col("reason").isNull()).alias("landed"),
-        F.count_if(~tombstone & F.col("reason").isNotNull()).alias("dead_letters"),
-        F.sum(F.when(~tombstone, F.octet_length("value"))).cast("long").alias("_bytes"),
+        F.count_if(~tombstone & F.col("_lands")).alias("landed"),
+        F.count_if(~tombstone & ~F.col("_lands")).alias("dead_letters"),
+        F.sum("_size").cast("long").alias("_bytes"),
     )
 
 
@@ -104,12 +105,12 @@ def landing_reconciliation(log: DataFrame, topics: Sequence[str]) -> DataFrame:
     )
 
 
-def dead_letter_summary(classified: DataFrame) -> DataFrame:
+def dead_letter_summary(judged: DataFrame) -> DataFrame:
     """Dead letters per partition, UTC day and reason, with original payload bytes."""
     return (
-        dead_letters(classified)
+        judged.where(F.col("reason").isNotNull())
         .groupBy("topic", "partition", F.to_date("timestamp").alias("day"), "reason")
-        .agg(F.count(F.lit(1)).alias("records"), F.sum(F.octet_length("value")).cast("long").alias("payload_bytes"))
+        .agg(F.count(F.lit(1)).alias("records"), F.sum("payload_bytes").cast("long").alias("payload_bytes"))
     )
 
 

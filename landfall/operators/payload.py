@@ -21,7 +21,7 @@ from landfall.functions.jsonvalue import field, json_kind, parse_strict, value_t
 from landfall.functions.text import lossy_text
 from landfall.operators.records import drop_tombstones, raw_columns
 from landfall.sources.schemas import PARTITION_COLUMNS
-from landfall.sources.tables import distinct_records
+from landfall.sources.tables import RECORD_KEY, distinct_records
 
 DEAD_LETTER_COLUMNS = ["topic", "partition", "offset", "timestamp", "value", "reason", "field",
                        "error_class", "error_kind"]
@@ -90,12 +90,26 @@ def classify_transactions(log: DataFrame, topics: Sequence[str] | None = None,
     return with_partition_values(records, fields)
 
 
+def judged_records(log: DataFrame, topics: Sequence[str],
+                   fields: Sequence[str] = PARTITION_COLUMNS) -> DataFrame:
+    """Partition values and reason of each distinct non-tombstone record, without its payload.
+
+    Copies are identical, so every copy is judged before copies are dropped;
+    only ``parsed`` (it is JSON) and ``payload_bytes`` go through the shuffle.
+    """
+    rows = drop_tombstones(log.where(F.col("topic").isin(list(topics))))
+    judged = with_partition_values(rows.select(*RECORD_KEY, "timestamp", "timestampType", "value"), fields)
+    return judged.select(
+        *RECORD_KEY, "timestamp", "timestampType", F.octet_length("value").alias("payload_bytes"),
+        F.col("_doc").isNotNull().alias("parsed"), "reason", "field", *fields,
+    ).dropDuplicates(RECORD_KEY)
+
+
 def extract_partition_values(log: DataFrame, topics: Sequence[str],
                              fields: Sequence[str] = PARTITION_COLUMNS) -> DataFrame:
     """Partition values of each JSON record, or the first field that is missing."""
     fields = list(fields)
-    c = classify_transactions(log, topics, fields)
-    return c.where(F.col("_doc").isNotNull()).select(
+    return judged_records(log, topics, fields).where("parsed").select(
         "topic", "partition", "offset", *fields,
         F.when(F.col("reason") == "missing_field", F.col("field")).alias("missing_field"),
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from landfall.functions.jsonvalue import field, json_kind, parse_strict, variant_kind
 from landfall.functions.text import lossy_text
 from landfall.operators.records import drop_tombstones
-from landfall.sources.tables import distinct_records
+from landfall.sources.tables import RECORD_KEY, distinct_records
 
 PARTITION_KEY = ["topic", "partition"]
 ISO_UTC = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z\z"
@@ -106,10 +106,13 @@ def header_inventory(log: DataFrame) -> DataFrame:
 
 def json_objects(log: DataFrame, *columns: str) -> DataFrame:
     """Distinct records whose payload is a valid JSON object, with ``doc`` (VARIANT)."""
-    rows = drop_tombstones(distinct_records(log, "value", *columns))
-    text = lossy_text(F.col("value"))
+    return parsed_objects(distinct_records(log, "value", *columns))
+
+
+def parsed_objects(records: DataFrame) -> DataFrame:
+    """Rows whose payload is a valid JSON object, copies included, with ``doc`` (VARIANT)."""
     return (
-        rows.withColumn("_text", text)
+        drop_tombstones(records).withColumn("_text", lossy_text(F.col("value")))
         .withColumn("doc", parse_strict(F.col("_text")))
         .where(F.col("doc").isNotNull() & (json_kind(F.col("_text")) == "object"))
         .drop("_text")
@@ -123,11 +126,11 @@ def top_level_fields(doc) -> F.Column:
 
 def payload_field_inventory(log: DataFrame) -> DataFrame:
     """Per topic: top-level JSON fields, their JSON types and record counts."""
-    objects = json_objects(log)
-    totals = objects.groupBy("topic").agg(F.count(F.lit(1)).alias("object_records"))
-    fields = objects.select("topic", F.explode(top_level_fields(F.col("doc"))).alias("field", "_v")).select(
-        "topic", "field", variant_kind(F.col("_v")).alias("json_type")
-    )
+    objects = parsed_objects(log)
+    totals = objects.select(*RECORD_KEY).distinct().groupBy("topic").agg(F.count(F.lit(1)).alias("object_records"))
+    fields = objects.select(*RECORD_KEY, F.explode(top_level_fields(F.col("doc"))).alias("field", "_v")).select(
+        *RECORD_KEY, "field", variant_kind(F.col("_v")).alias("json_type")
+    ).distinct()  # a record's copies name the same fields
     counts = fields.groupBy("topic", "field", "json_type").agg(F.count(F.lit(1)).alias("records"))
     return counts.join(totals, "topic")
 
@@ -140,8 +143,8 @@ def schema_drift_report(log: DataFrame, pairs: Sequence[tuple[str, Sequence[str]
     table) by the caller.
     """
     topics = [t for t, _, _ in pairs]
-    objects = json_objects(log.where(F.col("topic").isin(topics)), "timestamp").select(
-        "topic", F.to_date("timestamp").alias("day"), F.map_keys(top_level_fields(F.col("doc"))).alias("_keys")
+    objects = parsed_objects(log.where(F.col("topic").isin(topics))).select(
+        *RECORD_KEY, F.to_date("timestamp").alias("day"), F.map_keys(top_level_fields(F.col("doc"))).alias("_keys")
     )
     declared = F.lit(None).cast("array<string>")
     required = F.lit(None).cast("array<string>")
@@ -156,7 +159,8 @@ def schema_drift_report(log: DataFrame, pairs: Sequence[tuple[str, Sequence[str]
                     lambda f: F.struct(f.alias("field"), F.lit("missing_required").alias("drift"))),
     )
     return (
-        objects.select("topic", "day", F.explode(drift).alias("d"))
+        objects.select(*RECORD_KEY, "day", drift.alias("drifts")).where(F.size("drifts") > 0).dropDuplicates(RECORD_KEY)
+        .select("topic", "day", F.explode("drifts").alias("d"))
         .groupBy("topic", "day", F.col("d.field").alias("field"), F.col("d.drift").alias("drift"))
         .agg(F.count(F.lit(1)).alias("records"))
     )
@@ -181,9 +185,7 @@ def topic_compaction_view(log: DataFrame, topic: str) -> DataFrame:
 
 def event_time_skew_quantiles(log: DataFrame, topic: str, accuracy: int = 10000) -> DataFrame:
     """Per day: approximate median and p99 delay from event time to log time, in seconds."""
-    objects = json_objects(
-        log.where((F.col("topic") == F.lit(topic)) & F.col("timestampType").isin(0, 1)), "timestamp"
-    )
+    objects = parsed_objects(log.where((F.col("topic") == F.lit(topic)) & F.col("timestampType").isin(0, 1)))
     et_value = field(F.col("doc"), "event_time")
     et_text = F.when(variant_kind(et_value) == "string", F.try_variant_get(et_value, "$", "string"))
     et = F.when(et_text.rlike(ISO_UTC), F.try_to_timestamp(et_text))
@@ -191,9 +193,11 @@ def event_time_skew_quantiles(log: DataFrame, topic: str, accuracy: int = 10000)
         objects.withColumn("_et", et)
         .where(F.col("_et").isNotNull())
         .select(
+            *RECORD_KEY,
             F.to_date("timestamp").alias("day"),
             ((F.unix_micros("timestamp") - F.unix_micros("_et")) / 1e6).alias("delay"),
         )
+        .dropDuplicates(RECORD_KEY)
     )
     q = F.percentile_approx("delay", [0.5, 0.99], accuracy)
     return delays.groupBy("day").agg(F.count(F.lit(1)).alias("records"), q.alias("_q"),
@@ -208,6 +212,7 @@ __all__ = [
     "header_inventory",
     "hot_keys",
     "json_objects",
+    "parsed_objects",
     "partition_skew",
     "payload_field_inventory",
     "payload_size_quantiles",

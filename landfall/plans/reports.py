@@ -305,7 +305,7 @@ def landing_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dead_letter_summary(spark: SparkSession, tables_dir: str, topic: str = TRANSACTIONS) -> DataFrame:
-    return monitoring.dead_letter_summary(payload.classify_transactions(_log(spark, tables_dir), [topic]))
+    return monitoring.dead_letter_summary(payload.judged_records(_log(spark, tables_dir), [topic]))
 
 
 def topic_health(spark: SparkSession, tables_dir: str) -> DataFrame:
