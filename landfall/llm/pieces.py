@@ -275,7 +275,7 @@ _STATES = pa.list_(pa.list_(pa.int32()))
 _TRANSFER_FIELDS = pa.schema([("key", pa.int64()), ("part", pa.int32()), ("entries", _STATES), ("exits", _STATES),
                               ("scores", pa.list_(pa.float32()))])
 _STATE_FIELDS = pa.schema([("key", pa.int64()), ("part", pa.int32()), ("entry", pa.list_(pa.int32())), ("exit", pa.list_(pa.int32()))])
-_PART_FIELDS = pa.schema([("key", pa.int64()), ("part", pa.int32()), ("around", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
+_PART_FIELDS = pa.schema([("part", pa.int32()), ("around", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
 
 
 def token_ids(docs: DataFrame, model_path: str, part_chars: int = PART_CHARS) -> DataFrame:
@@ -299,19 +299,24 @@ def token_ids(docs: DataFrame, model_path: str, part_chars: int = PART_CHARS) ->
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, text in zip(batch["key"].to_pylist(), batch["text"], strict=True):
-                parts = codec(model_path).parts(marked(text.as_py()), part_chars)
-                rows = [{"key": key, "part": k, "around": around, "start": start, "end": end}
-                        for k, (around, start, end) in enumerate(parts)]
-                yield pa.RecordBatch.from_pylist(rows, _PART_FIELDS)
+            for i, text in enumerate(batch["text"]):
+                parts = [{"part": k, "around": around, "start": start, "end": end}
+                         for k, (around, start, end) in enumerate(codec(model_path).parts(marked(text.as_py()), part_chars))]
+                cut = pa.RecordBatch.from_pylist(parts, _PART_FIELDS)
+                whole = [batch[name].take(pa.array([i] * len(parts))) for name in ("key", "doc_id", "digest")]
+                yield pa.RecordBatch.from_arrays([*whole, *cut.columns], ["key", "doc_id", "digest", *cut.schema.names])
 
     rows = docs.select("doc_id", "text")
     long = F.coalesce(F.length("text") > part_chars, F.lit(False))
     short = rows.filter(~long).select("doc_id", encode("text").alias("coded")).select("doc_id", "coded.*")
-    giant = stored(rows.filter(long).withColumn("key", F.monotonically_increasing_id()), "giant-texts")
-    parts = stored(giant.select("key", "text").mapInArrow(split, "key long, part int, around string, start int, end int"), "text-parts")
-    joined = giant.join(_scanned(parts.repartition("key", "part"), model_path), "key").select(
-        "doc_id", "token_ids", (decoded("token_ids", model_path) == F.col("text")).alias("round_trip"))
+    giant = rows.filter(long).select("doc_id", "text", F.sha2("text", 256).alias("digest"), F.monotonically_increasing_id().alias("key"))
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    parts = stored(giant.mapInArrow(split, f"key long, doc_id {id_type}, digest string, part int, around string, start int, end int"),
+                   "text-parts")
+    scanned = _scanned(parts.drop("doc_id", "digest").repartition("key", "part"), model_path)
+    # A giant text is compared by its SHA-256, so that it need not be sent to its ids.
+    joined = parts.filter("part = 0").select("key", "doc_id", "digest").join(scanned, "key").select(
+        "doc_id", "token_ids", (F.sha2(decoded("token_ids", model_path), 256) == F.col("digest")).alias("round_trip"))
     return short.unionByName(joined).select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", "round_trip")
 
 
