@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from landfall.functions.jsonvalue import field, json_kind, parse_strict, variant_kind
 from landfall.functions.text import lossy_text
 from landfall.operators.records import drop_tombstones
+from landfall.operators.scans import offset_levels, running_max_before
 from landfall.sources.tables import RECORD_KEY, distinct_records
 
 PARTITION_KEY = ["topic", "partition"]
@@ -183,6 +184,37 @@ def topic_compaction_view(log: DataFrame, topic: str) -> DataFrame:
     )
 
 
+PROFILE_TEXTS = ("name", "email", "segment", "country", "tier")
+
+
+def profile_history(log: DataFrame, topic: str) -> DataFrame:
+    """What each key said, from when to when, and whether an update or a deletion ended it.
+
+    Offsets are scanned downwards in chunks, so that a key with very many
+    changes is not sorted in one task; payloads are read before the scan.
+    """
+    doc = F.col("_doc")
+    texts = [F.when(variant_kind(field(doc, n)) == "string", F.try_variant_get(field(doc, n), "$", "string")).alias(n)
+             for n in PROFILE_TEXTS]
+    opted = field(doc, "marketing_opt_in")
+    changes = (
+        log.where((F.col("topic") == F.lit(topic)) & F.col("key").isNotNull())
+        .withColumn("_doc", parse_strict(lossy_text(F.col("value"))))
+        .select(*RECORD_KEY, "key", "timestamp", F.col("value").isNull().alias("_deletes"), *texts,
+                F.when(variant_kind(opted) == "boolean", F.try_variant_get(opted, "$", "boolean")).alias("marketing_opt_in"))
+        .dropDuplicates(RECORD_KEY)
+        .withColumn("_down", -F.col("offset"))
+        .withColumn("_change", F.struct("_down", "timestamp", "_deletes"))
+    )
+    cols, levels = offset_levels("_down")
+    followed = running_max_before(changes.select("*", *cols), ["partition", "key"], levels[0], ["_down"], "_change", "_next", levels[1:])
+    return followed.where(~F.col("_deletes")).select(
+        "partition", "offset", lossy_text(F.col("key")).alias("key_text"), F.col("timestamp").alias("valid_from"),
+        F.col("_next.timestamp").alias("valid_to"),
+        F.when(F.col("_next._deletes"), "delete").when(F.col("_next").isNotNull(), "update").alias("ended_by"),
+        *PROFILE_TEXTS, "marketing_opt_in")
+
+
 def event_time_skew_quantiles(log: DataFrame, topic: str, accuracy: int = 10000) -> DataFrame:
     """Per day: approximate median and p99 delay from event time to log time, in seconds."""
     objects = parsed_objects(log.where((F.col("topic") == F.lit(topic)) & F.col("timestampType").isin(0, 1)))

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from landfall.operators.profiling import json_objects
 from landfall.operators.records import raw_records
-from landfall.operators.schema import load_declared, typed_columns, typed_value
+from landfall.operators.schema import declared_ddl, load_declared, typed_columns, typed_value
 from landfall.plans.reports import LANDING_APP, PROFILES, PROFILES_STREAM, TRANSACTIONS
 from landfall.session import prepare, run_dir
-from landfall.sinks import landing
+from landfall.sinks import landing, repair
 from landfall.sinks.tables import SchemaChangeRefused, codec_for, read_back, write_table
 from landfall.sources.schemas import NEUTRAL_ROWS, RAW_KAFKA_ROWS
 from landfall.sources.tables import read_table
@@ -66,6 +66,41 @@ def daily_currency_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _land_typed(spark: SparkSession, tables_dir: str, stream: str, version: int) -> tuple[str, str, list]:
+    prepare(spark)
+    fields = load_declared(spark, read_table(spark, tables_dir, "declared_fields"), stream, version)
+    root = run_dir(spark, "typed")
+    table, dead = f"{root}/table", f"{root}/dead_letters"
+    partition_by = ["transaction_date"] if any(f.path == "transaction_date" for f in fields) else []
+    landing.land_typed(spark, _log(spark, tables_dir), table, dead, TRANSACTIONS, fields, partition_by)
+    return table, dead, fields
+
+
+def land_typed_transactions(spark: SparkSession, tables_dir: str, stream: str = "payments-typed-transactions",
+                            version: int = 1) -> DataFrame:
+    """Land transactions as a table of their declared, nested types, and read it back."""
+    table, _, fields = _land_typed(spark, tables_dir, stream, version)
+    typed = [f"`{f.path}` {declared_ddl(fields, f.path)}" for f in fields if "." not in f.path]
+    names = ["topic", "partition", "offset", *[f.path for f in fields if "." not in f.path]]
+    return spark.read.schema(", ".join(["topic string, partition int, offset long", *typed])).parquet(table).select(*names)
+
+
+def erase_deleted_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the raw profiles table, erase customers whose key was deleted later, and read the table back."""
+    log = _log(spark, tables_dir).where(F.col("topic") == PROFILES)
+    table = f"{run_dir(spark, 'profiles')}/table"
+    landing.land_raw(spark, log, table, "lake-landing-profiles")
+    return landing.read_rows(spark, repair.erase_deleted(spark, log, table, PROFILES), RAW_KAFKA_ROWS)
+
+
+def repair_landed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the landed table anew with every record once and its holes filled, and read it back."""
+    log = _log(spark, tables_dir)
+    table = repair.repair_landed(spark, read_table(spark, tables_dir, "landed_rows"), log, TRANSACTIONS,
+                                 f"{run_dir(spark, 'repair')}/table", LANDING_APP)
+    return landing.read_landed_table(spark, table)
+
+
 def conform_transactions(spark: SparkSession, tables_dir: str, stream: str = "payments-typed-transactions",
                          version: int = 1) -> DataFrame:
     """Land transactions in their declared types, violations as dead letters; report each record.
@@ -74,12 +109,7 @@ def conform_transactions(spark: SparkSession, tables_dir: str, stream: str = "pa
     violating ones to a dead-letter table as Serialization / TypeConversion;
     the answer is read back from both tables.
     """
-    prepare(spark)
-    fields = load_declared(spark, read_table(spark, tables_dir, "declared_fields"), stream, version)
-    root = run_dir(spark, "typed")
-    table, dead = f"{root}/table", f"{root}/dead_letters"
-    partition_by = ["transaction_date"] if any(f.path == "transaction_date" for f in fields) else []
-    landing.land_typed(spark, _log(spark, tables_dir), table, dead, TRANSACTIONS, fields, partition_by)
+    table, dead, _ = _land_typed(spark, tables_dir, stream, version)
     ok = spark.read.schema("topic string, partition int, offset long").parquet(table).select(
         "topic", "partition", "offset", F.lit(True).alias("valid"),
         F.lit(None).cast("string").alias("violation_field"), F.lit(None).cast("string").alias("violation_kind"))

@@ -285,6 +285,10 @@ def topic_compaction_view(spark: SparkSession, tables_dir: str, topic: str = PRO
     return profiling.topic_compaction_view(_log(spark, tables_dir), topic)
 
 
+def profile_history(spark: SparkSession, tables_dir: str, topic: str = PROFILES) -> DataFrame:
+    return profiling.profile_history(_log(spark, tables_dir), topic)
+
+
 def event_time_skew_quantiles(spark: SparkSession, tables_dir: str, topic: str = TRANSACTIONS) -> DataFrame:
     return profiling.event_time_skew_quantiles(_log(spark, tables_dir), topic)
 
