@@ -11,7 +11,7 @@ ignore folders starting with ``_``.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,20 +89,27 @@ def land_transactions(
     fields: Sequence[str] = PARTITION_COLUMNS,
     codec: str = "zstd",
     keep_rows: bool = False,
+    after_write: Callable[[str], None] | None = None,
 ) -> tuple[Appended, Appended]:
     """Land JSON records partitioned by their field values; failures become dead letters.
 
     One read and one parse feed both writes: the classified records are
     persisted once (recomputed from the immutable log if an executor is
-    lost), then split into landed rows and dead letters.
+    lost), then split into landed rows and dead letters.  ``after_write`` is
+    called with ``rows`` and ``dead_letters`` after each of the two writes;
+    progress is stored after both.
     """
     fields = list(fields)
     classified = classify_transactions(log, topics, fields).drop("_doc").persist()
     try:
         landed = append_new(landed_rows(classified, fields), table, LANDED_KEY, fields, codec, merge_schema=True,
                             keep_rows=keep_rows, fixed_schema=True)
+        if after_write is not None:
+            after_write("rows")
         dead = append_new(dead_letters(classified), dead_letter_table, DEAD_LETTER_KEY, (), codec,
                           keep_rows=keep_rows, fixed_schema=True)
+        if after_write is not None:
+            after_write("dead_letters")
     finally:
         classified.unpersist()
     store_progress(log.where(F.col("topic").isin(list(topics))), table, app_id)
