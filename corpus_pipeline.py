@@ -16,7 +16,7 @@ from landfall.llm.jaccard_join import near_duplicates
 from landfall.llm.mixing import mixed_documents
 from landfall.llm.pieces import token_ids
 from landfall.llm.toxicity import fit, toxicity_score
-from landfall.session import stored
+from landfall.session import stored, with_place
 
 
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
@@ -46,8 +46,9 @@ def mixed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def encoded(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """doc_id and token ids, in training order."""
-    return token_ids(docs, f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
+    """doc_id, place in the training order (from 0) and token ids, sorted by place."""
+    ids = token_ids(with_place(docs), f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model", keep=["place"])
+    return stored(ids, "unsorted-ids").orderBy("place")  # sorting reads its input twice, so the ids are not worked out again
 
 
 STAGES = [

@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import accumulate
 
@@ -278,14 +278,15 @@ _STATE_FIELDS = pa.schema([("key", pa.int64()), ("part", pa.int32()), ("entry",
 _PART_FIELDS = pa.schema([("part", pa.int32()), ("around", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
 
 
-def token_ids(docs: DataFrame, model_path: str, part_chars: int = PART_CHARS) -> DataFrame:
-    """Per row: doc_id, n_tokens, token_ids, and round_trip: the ids decode to the text.
+def token_ids(docs: DataFrame, model_path: str, part_chars: int = PART_CHARS, keep: Sequence[str] = ()) -> DataFrame:
+    """Per row: doc_id, the columns in ``keep``, n_tokens, token_ids, and round_trip: the ids decode to the text.
 
     The ids are those of the model's own library.  A text that holds U+2581 itself
     does not come back, since pieces use it for blanks; null and empty texts have no
-    tokens and come back as empty.
+    tokens and come back as empty.  Rows come in no particular order.
     """
     text_batches(docs.sparkSession)
+    own = ["doc_id", *keep]
     both = T.StructType([T.StructField("token_ids", T.ArrayType(T.IntegerType())), T.StructField("round_trip", T.BooleanType())])
 
     @F.arrow_udf(both)
@@ -303,21 +304,20 @@ def token_ids(docs: DataFrame, model_path: str, part_chars: int = PART_CHARS) ->
                 parts = [{"part": k, "around": around, "start": start, "end": end}
                          for k, (around, start, end) in enumerate(codec(model_path).parts(marked(text.as_py()), part_chars))]
                 cut = pa.RecordBatch.from_pylist(parts, _PART_FIELDS)
-                whole = [batch[name].take(pa.array([i] * len(parts))) for name in ("key", "doc_id", "digest")]
-                yield pa.RecordBatch.from_arrays([*whole, *cut.columns], ["key", "doc_id", "digest", *cut.schema.names])
+                whole = [batch[name].take(pa.array([i] * len(parts))) for name in ("key", *own, "digest")]
+                yield pa.RecordBatch.from_arrays([*whole, *cut.columns], ["key", *own, "digest", *cut.schema.names])
 
-    rows = docs.select("doc_id", "text")
+    rows = docs.select(*own, "text")
     long = F.coalesce(F.length("text") > part_chars, F.lit(False))
-    short = rows.filter(~long).select("doc_id", encode("text").alias("coded")).select("doc_id", "coded.*")
-    giant = rows.filter(long).select("doc_id", "text", F.sha2("text", 256).alias("digest"), F.monotonically_increasing_id().alias("key"))
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    parts = stored(giant.mapInArrow(split, f"key long, doc_id {id_type}, digest string, part int, around string, start int, end int"),
-                   "text-parts")
-    scanned = _scanned(parts.drop("doc_id", "digest").repartition("key", "part"), model_path)
+    short = rows.filter(~long).select(*own, encode("text").alias("coded")).select(*own, "coded.*")
+    giant = rows.filter(long).select(*own, "text", F.sha2("text", 256).alias("digest"), F.monotonically_increasing_id().alias("key"))
+    types = ", ".join(f"{name} {rows.schema[name].dataType.simpleString()}" for name in own)
+    parts = stored(giant.mapInArrow(split, f"key long, {types}, digest string, part int, around string, start int, end int"), "text-parts")
+    scanned = _scanned(parts.drop(*own, "digest").repartition("key", "part"), model_path)
     # A giant text is compared by its SHA-256, so that it need not be sent to its ids.
-    joined = parts.filter("part = 0").select("key", "doc_id", "digest").join(scanned, "key").select(
-        "doc_id", "token_ids", (F.sha2(decoded("token_ids", model_path), 256) == F.col("digest")).alias("round_trip"))
-    return short.unionByName(joined).select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", "round_trip")
+    joined = parts.filter("part = 0").select("key", *own, "digest").join(scanned, "key").select(
+        *own, "token_ids", (F.sha2(decoded("token_ids", model_path), 256) == F.col("digest")).alias("round_trip"))
+    return short.unionByName(joined).select(*own, F.size("token_ids").alias("n_tokens"), "token_ids", "round_trip")
 
 
 def decoded(token_ids: str, model_path: str):

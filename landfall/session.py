@@ -12,7 +12,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -62,6 +63,21 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def with_place(frame: DataFrame) -> DataFrame:
+    """Adds ``place``: the number of each row, from 0, in the order in which Spark wrote the Parquet files that ``frame`` reads.
+
+    Reading deals files to tasks by size, so the order of a sorted table is only
+    left in the files' part numbers and in the rows' places inside the files.
+    """
+    name = F.col("_metadata.file_name")
+    numbers = [F.regexp_extract(name, pattern, 1).try_cast("int") for pattern in (r"^part-(\d+)", r"-c(\d+)\.")]
+    files = frame.select(F.col("_metadata.file_path").alias("file"), F.struct(*numbers).alias("number")).groupBy("file", "number").count()
+    before = Window.orderBy("number", "file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = files.select("file", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    rows = frame.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    return rows.join(F.broadcast(starts), "file").select(*frame.columns, (F.col("start") + F.col("row")).alias("place"))
+
+
 def text_batches(spark: SparkSession, rows: int = 1000) -> None:
     """Hand texts to Python tasks in smaller batches than Spark's default, unless the session asks for fewer rows."""
     key = "spark.sql.execution.arrow.maxRecordsPerBatch"
