@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm.exact_dedup import exact_duplicates
+from landfall.llm.exact_dedup import without_exact_duplicates
 from landfall.llm.jaccard_join import near_duplicates
 from landfall.llm.mixing import mixed_documents
 from landfall.llm.pieces import token_ids
@@ -32,7 +32,7 @@ def without_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFram
 
 def without_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The best document of each group that is equal but for white space."""
-    return _only(docs, exact_duplicates(docs).filter("kept"))
+    return without_exact_duplicates(docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

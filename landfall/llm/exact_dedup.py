@@ -154,6 +154,20 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
         F.lower(F.hex("digest")).alias("text_sha256"))
 
 
+def without_exact_duplicates(docs: DataFrame) -> DataFrame:
+    """One row of ``docs`` per distinct content, the one that :func:`exact_duplicates` keeps.
+
+    Of rows that repeat its doc_id and content, the longest text stays.
+    """
+    text_batches(docs.sparkSession)
+    # The doc_id as two columns without nulls, so that merging and joining deal texts out once.
+    key = lambda name: (F.coalesce(name, F.lit(0)).alias("id"), F.isnull(name).alias("no_id"))
+    rows = docs.select(content_digest("text").alias("digest"), *key("doc_id"), F.struct(*docs.columns).alias("row"))
+    merged = rows.groupBy("digest", "id", "no_id").agg(F.max_by("row", F.struct(F.length("row.text"), F.xxhash64("row"))).alias("row"))
+    kept = content_classes(docs).select("digest", *key("keep_id"))
+    return merged.join(kept, ["digest", "id", "no_id"], "left_semi").select("row.*")
+
+
 def documents_exact_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Exact duplicates among all documents of a tables folder."""
     return exact_duplicates(spark.read.parquet(f"{tables}/documents.parquet"))

@@ -62,18 +62,19 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share:
 def _running_start(sized: DataFrame) -> DataFrame:
     """Adds ``start``: words of the same source in documents before this one, in hash order."""
     order = F.xxhash64("doc_id", "size")
-    bucketed = sized.withColumn("order", order).withColumn("bucket", F.pmod(order, F.lit(BUCKETS)))
-    totals = bucketed.groupBy("source", "bucket").agg(F.sum("size").alias("bucket_size"))
-    earlier = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.select(F.col("source").alias("s"), F.col("bucket").alias("b"),
-                           F.coalesce(F.sum("bucket_size").over(earlier), F.lit(0)).alias("bucket_start"))
-    within = (Window.partitionBy("source", "bucket").orderBy("order", "doc_id")
+    # A struct is never null, so rows stay where the window needs them when the totals are joined by plain equality.
+    bucketed = (sized.withColumn("order", order).withColumn("bucket", F.pmod(order, F.lit(BUCKETS)))
+                .withColumn("source_key", F.struct("source")))
+    totals = bucketed.groupBy("source_key", "bucket").agg(F.sum("size").alias("bucket_size"))
+    earlier = Window.partitionBy("source_key").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select("source_key", "bucket", F.coalesce(F.sum("bucket_size").over(earlier), F.lit(0)).alias("bucket_start"))
+    within = (Window.partitionBy("source_key", "bucket").orderBy("order", "doc_id")
               .rowsBetween(Window.unboundedPreceding, -1))
     return (
         bucketed.withColumn("start", F.coalesce(F.sum("size").over(within), F.lit(0)))
-        .join(totals, F.col("source").eqNullSafe(F.col("s")) & (F.col("bucket") == F.col("b")))
+        .join(totals, ["source_key", "bucket"])
         .withColumn("start", F.col("start") + F.col("bucket_start"))
-        .drop("order", "bucket", "s", "b", "bucket_start")
+        .drop("order", "bucket", "source_key", "bucket_start")
     )
 
 
@@ -97,18 +98,11 @@ def training_time(demand: Column, rank: Column, schedules: Sequence[Sequence[flo
     return result
 
 
-def curriculum(docs: DataFrame) -> DataFrame:
-    """One row per row of ``docs``, sorted by range of training position.
-
-    Columns: doc_id, size (words; null and empty texts: 0), source_size, target (words
-    the mix takes from the source), taken (words it takes from the document, repeats
-    counted), passes (times the document appears, the last perhaps in part), position
-    and second_position (training time of each appearance, null without one).  The
-    taken words of a source add up to its target, rounded down.
-    """
-    sized = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
-    targets = source_targets(sized).withColumnRenamed("source", "s")
-    joined = _running_start(sized).join(targets, F.col("source").eqNullSafe(F.col("s")))
+def _scheduled(docs: DataFrame, *row: Column) -> DataFrame:
+    """The columns of :func:`curriculum`, unsorted, and ``row`` if it is given: a column of that name."""
+    sized = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"), *row)
+    targets = source_targets(sized.select("source", "size")).withColumnRenamed("source", "s")
+    joined = _running_start(sized).join(F.broadcast(targets), F.col("source").eqNullSafe(F.col("s")))
     quota = F.floor("target")
 
     def taken(turn: int) -> Column:
@@ -122,8 +116,20 @@ def curriculum(docs: DataFrame) -> DataFrame:
     return joined.select(
         "doc_id", "size", "source_size", "target", (taken(0) + taken(1)).cast("long").alias("taken"),
         ((taken(0) > 0).cast("int") + (taken(1) > 0).cast("int")).alias("passes"),
-        position(0).alias("position"), position(1).alias("second_position"),
-    ).orderBy(F.col("position").asc_nulls_last(), "doc_id")
+        position(0).alias("position"), position(1).alias("second_position"), *["row"] * len(row),
+    )
+
+
+def curriculum(docs: DataFrame) -> DataFrame:
+    """One row per row of ``docs``, sorted by range of training position.
+
+    Columns: doc_id, size (words; null and empty texts: 0), source_size, target (words
+    the mix takes from the source), taken (words it takes from the document, repeats
+    counted), passes (times the document appears, the last perhaps in part), position
+    and second_position (training time of each appearance, null without one).  The
+    taken words of a source add up to its target, rounded down.
+    """
+    return _scheduled(docs).orderBy(F.col("position").asc_nulls_last(), "doc_id")
 
 
 def documents_mix(spark: SparkSession, tables: str) -> DataFrame:
@@ -133,8 +139,6 @@ def documents_mix(spark: SparkSession, tables: str) -> DataFrame:
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` as the mix orders them: left out, once or twice, sorted by training position."""
-    mix = curriculum(docs).select(F.col("doc_id").alias("mix_id"),
-                                  F.explode(F.filter(F.array("position", "second_position"), lambda p: p.isNotNull()))
-                                  .alias("mix_position"))
-    columns = [docs[c] for c in docs.columns]
-    return docs.join(mix, docs["doc_id"].eqNullSafe(mix["mix_id"])).orderBy("mix_position", "mix_id").select(*columns)
+    mix = _scheduled(docs, F.struct(*docs.columns).alias("row"))
+    positions = F.filter(F.array("position", "second_position"), lambda p: p.isNotNull())
+    return mix.select("doc_id", "row", F.explode(positions).alias("mix_position")).orderBy("mix_position", "doc_id").select("row.*")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from landfall.llm.mixing import curriculum, mixed_documents
 from landfall.session import stored
 
 
@@ -12,3 +13,17 @@ def test_token_ids_keep_the_training_order(spark, tokenizers):
     rows = corpus_pipeline.encoded(spark, stored(docs, "ordered"), "").collect()
     assert [(r.place, r.doc_id) for r in rows] == [(i, 100 - i) for i in range(60)]
     assert all(r.round_trip for r in rows)
+
+
+def test_repeated_rows_stay_once(spark, docs):
+    unnamed = docs.filter("doc_id in (5, 42)").selectExpr("cast(null as long) doc_id", *docs.columns[1:])
+    odd = docs.union(docs.filter("doc_id in (33, 40)")).union(docs.filter("doc_id = 40")).union(unnamed).union(unnamed)
+    once = corpus_pipeline.without_copies(spark, docs, "")
+    assert sorted(r.doc_id for r in once.collect()) == [i for i in range(47) if i not in (31, 30, 33, 34, 46)]
+    assert sorted(corpus_pipeline.without_copies(spark, odd, "").collect()) == sorted(once.collect())
+
+
+def test_mix_takes_each_repeated_row_by_itself(docs):
+    unnamed = docs.selectExpr("cast(null as long) doc_id", *docs.columns[1:])
+    odd = docs.union(docs).union(unnamed)
+    assert mixed_documents(odd).count() == sum(r.passes for r in curriculum(odd).collect())
