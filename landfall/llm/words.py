@@ -98,5 +98,8 @@ def shingles(texts: pa.Array, width: int) -> list[np.ndarray]:
         if end - start >= width:
             found.append(np.unique(runs[start:end - width + 1]))
         else:
-            found.append(mixed(hashes[start:end].cumsum(dtype=np.uint64)[-1:] + np.uint64(end - start)))
+            run = hashes[start:end][:1]
+            for j in range(start + 1, end):
+                run = mixed(run) + hashes[j:j + 1]
+            found.append(mixed(run + np.uint64(end - start)))
     return found

@@ -49,6 +49,12 @@ def test_near_duplicates(docs, texts):
         assert (row.class_id, row.n_links) == (min(reached), len(linked[row.doc_id])), row.doc_id
 
 
+def test_short_texts_differ_by_word_order(spark):
+    rows = list(enumerate(["dog bites man", "man bites dog", "dog  bites man", "so it", "it so", "so", None]))
+    got = {r.doc_id: r.class_id for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {0: 0, 1: 1, 2: 0, 3: 3, 4: 4, 5: 5, 6: 6}
+
+
 def test_repeated_passages(docs, texts):
     first: dict[bytes, int] = {}
     for row in sorted(without_repeated_passages(docs).collect()):
