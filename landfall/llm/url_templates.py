@@ -35,8 +35,6 @@ HOST_RULES = (
     Rule("net", "/fr/", "block"),
 )
 
-#: Segments that a template tells apart; what follows them is one more segment, ``**``.
-DEPTH = 8
 #: A segment is a wildcard unless so many pages of its host, or so many hosts, share it at one depth.
 SUPPORT = 3
 HOSTS = 10
@@ -68,8 +66,7 @@ def best_rule(rules: Sequence[Rule], host: Column, path: Column) -> Column:
 def path_shape(path: Column) -> Column:
     """Path segments, numbers and long hexadecimal ids replaced by ``*`` (an ending such as .html stays)."""
     segments = F.filter(F.split(path, "/"), lambda s: s != "")
-    shaped = F.transform(segments, lambda s: F.regexp_replace(s, r"^(\d+|(?=[^.]*\d)[0-9a-fA-F-]{8,})(?=$|\.)", "*"))
-    return F.when(F.size(shaped) > DEPTH, F.concat(F.slice(shaped, 1, DEPTH), F.array(F.lit("**")))).otherwise(shaped)
+    return F.transform(segments, lambda s: F.regexp_replace(s, r"^(\d+|(?=[^.]*\d)[0-9a-fA-F-]{8,})(?=$|\.)", "*"))
 
 
 def _with_templates(shapes: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ import pytest
 from landfall.llm.mixing import curriculum, mixed_documents
 from landfall.llm.order_minhash import code_points, edited, fingerprint, likeness, order_fingerprints
 from landfall.llm.toxicity import toxicity_scores
-from landfall.llm.url_templates import url_verdicts
+from landfall.llm.url_templates import Rule, url_verdicts
 from landfall.llm.warc import parse_arc, parse_warc, warc_records
 
 
@@ -84,6 +84,15 @@ def test_templates_learn_from_labelled_pages(spark):
     assert (got[1000], got[1001]) == ("block", "allow")
 
 
+def test_templates_tell_deep_branches_apart(spark):
+    deep = "/a/b/c/d/e/f/g/h/i/"
+    rules = [Rule("example.com", f"{deep}en/", "block"), Rule("example.com", f"{deep}fr/", "allow")]
+    rows = [(i, f"http://h{i % 30}.example.com{deep}{'en' if i % 2 else 'fr'}/{i}") for i in range(400)]
+    rows += [(1000, f"http://new.org{deep}en/5"), (1001, f"http://new.org{deep}fr/5")]
+    got = {r.page_id: r for r in url_verdicts(spark.createDataFrame(rows, "page_id long, url string"), rules).collect()}
+    assert [(got[i].verdict, got[i].template) for i in (1000, 1001)] == [("block", f"{deep}en/*"), ("allow", f"{deep}fr/*")]
+
+
 def test_arc_versions_become_warc(spark):
     body = b"HTTP/1.1 200 OK\r\nX-Record-Number: %d\r\n\r\n%s"
     same = b"\xff\n\r\n\r\n" * 300  # bytes that are not UTF-8, with blank lines
