@@ -1,10 +1,12 @@
 """Removal of passages of 50 bytes or more that an earlier document holds too.
 
-Every 50-byte string of every text is looked up among those of the documents
-with smaller ids.  The lookup is a logarithmic family of suffix arrays: strings
-arrive in the order of their documents, each batch is sorted into an array of
-its own and scanned against the arrays of earlier batches, and arrays of about
-equal size are merged, so every string is merged a logarithmic number of times.
+Every 50-byte string of every text is judged against those of the documents
+with smaller ids.  Where a whole stretch of strings came before, a dictionary of
+complete stretches tells so at once.  Strings whose surroundings differ are
+looked up in a logarithmic family of suffix arrays: strings arrive in the order
+of their documents, each batch is sorted into an array of its own and scanned
+against the arrays of earlier batches, and arrays of about equal size are
+merged, so every string is merged a logarithmic number of times.
 
 The work is dealt out by anchors.  The anchor of a 50-byte string is its
 20-byte piece with the smallest hash, so equal strings have equal anchors and
