@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from landfall.llm.chunks import (BUCKET_KEYS, CHUNK_BYTES, Dealer, bounded_batches, cuts, forget, gathered, stored_chunks,
                                  whole_chunks, with_answers)
 from landfall.llm.pieces import BLANK, codec
-from landfall.llm.words import Words, mixed, sums_by_text
+from landfall.llm.words import Words, mixed, sums_by_text, text_bytes
 from landfall.session import stored
 
 #: Larger groups are linked through their distinct ids.
@@ -117,14 +117,13 @@ def spaced_words(texts: pa.Array) -> Words:
     """
     spaced = pc.binary_join_element_wise("", pc.fill_null(texts, ""), " ")
     ends = np.cumsum(np.append(0, pc.binary_length(spaced).to_numpy(zero_copy_only=False))).astype(np.int64)
-    joined = b"".join(spaced.cast(pa.binary()).to_pylist())
-    data = np.frombuffer(joined, np.uint8)
+    data = text_bytes(spaced)
     before, lead = np.append(np.uint8(32), data[:-1]), np.append(np.uint8([32, 32]), data[:-2])
     cut = (data == 32) & ((before > 32) & (before < 127) | (before > 127) & (lead[:len(data)] == 0xC3))
     cut[ends[:-1]] = True
     starts = np.flatnonzero(cut)
     offsets = np.append(starts, len(data)).astype(np.int32)
-    words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(joined)).dictionary_encode()
+    words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data)).dictionary_encode()
     return Words(np.searchsorted(starts, ends), words.indices.to_numpy(), words.dictionary)
 
 

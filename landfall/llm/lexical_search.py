@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.llm.chunks import bounded_batches
-from landfall.llm.words import Words, byte_steps, mixed, split_words, word_hashes
+from landfall.llm.words import Words, byte_steps, mixed, split_words, text_bytes, word_hashes
 from landfall.session import stored
 
 #: Documents returned for an item.
@@ -50,7 +50,7 @@ def terms_of(texts: pa.Array) -> Words:
     """Terms of each text; null has none."""
     filled = pc.fill_null(texts, "")
     lengths = pc.binary_length(filled).to_numpy(zero_copy_only=False)
-    data = b"".join(filled.cast(pa.binary()).to_pylist()).translate(_TERM_BYTES)
+    data = text_bytes(filled).tobytes().translate(_TERM_BYTES)
     offsets = np.append(0, np.cumsum(lengths)).astype(np.int32)
     return split_words(pa.StringArray.from_buffers(len(filled), pa.py_buffer(offsets), pa.py_buffer(data)))
 

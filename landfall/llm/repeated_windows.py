@@ -33,6 +33,10 @@ from landfall.session import stored
 WINDOW = 20
 #: The first level looks at windows of at least so many words.
 LEAST_WORDS = 5
+#: Bits of a hash by which a chunk marks its repeated windows.
+MARK_BITS = 24
+MARK = np.uint64((1 << MARK_BITS) - 1)
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
 NO_ID = np.iinfo(np.int64).max
 
 
@@ -44,49 +48,49 @@ def levels(window: int) -> list[int]:
     return found
 
 
-class Distinct(NamedTuple):
-    """Sorted distinct ``keys``; ``which`` gives the key of each window, ``first`` whether it is the first window with that key."""
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct values, and which of them occur more than once."""
+    ordered = np.sort(values)
+    starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(ordered) else np.zeros(0, np.int64)
+    return ordered[starts], np.diff(starts, append=len(ordered)) > 1
 
-    keys: np.ndarray
-    which: np.ndarray
-    first: np.ndarray
 
-    @classmethod
-    def of(cls, values: np.ndarray) -> Distinct:
-        order = np.argsort(values, kind="stable")
-        ordered = values[order]
-        new = np.append(True, ordered[1:] != ordered[:-1]) if len(values) else np.zeros(0, bool)
-        which, first = np.empty(len(values), np.int64), np.zeros(len(values), bool)
-        which[order] = np.cumsum(new) - 1
-        first[order[new]] = True
-        return cls(ordered[new], which, first)
+class Windows(NamedTuple):
+    """Windows that are still followed: their starts, in order, and the hashes of their words."""
 
-    def repeated(self, elsewhere: np.ndarray) -> np.ndarray:
-        """Windows whose key is flagged in ``elsewhere`` or occurs twice here."""
-        return (elsewhere | (np.bincount(self.which, minlength=len(self.keys)) > 1))[self.which]
+    starts: np.ndarray
+    hashes: np.ndarray
 
 
-def followed(words: Words, lengths: list[int], answers: list[np.ndarray]) -> tuple[np.ndarray, Distinct]:
-    """Starts of the windows that are candidates after the answered levels, and their distinct hashes."""
+def followed(words: Words, lengths: list[int], answers: list[np.ndarray]) -> Windows:
+    """Candidates after the answered levels: windows both of whose halves may occur more than once.
+
+    An answer has a flag for each distinct window of its level, in sorted order, that
+    says whether other chunks hold it.  Repeated windows are marked in a table by some
+    of their hash's bits, so a few others are followed one level further than needed.
+    """
     word = word_hashes(words.distinct)[words.codes]
     ends = np.repeat(words.offsets[1:], np.diff(words.offsets))
     length = lengths[0]
-    starts = np.flatnonzero(np.arange(len(word)) + length <= ends)
-    values = np.zeros(len(word), np.uint64)
+    n = max(0, len(word) - length + 1)
+    hashes = np.zeros(len(word), np.uint64)
     for j in range(length):
-        values[starts] = mixed(values[starts]) + word[starts + j]
-    values = mixed(values)
-    found = Distinct.of(values[starts])
+        hashes[:n] = hashes[:n] * FACTOR + word[j:j + n]
+    hashes = mixed(hashes)
+    starts = np.flatnonzero(np.arange(n) + length <= ends[:n])
     for elsewhere in answers:
-        starts = starts[found.repeated(elsewhere)]
+        own = hashes[starts]
+        keys, again = distinct(own)
+        repeated = np.zeros(1 << MARK_BITS, bool)
+        repeated[keys[elsewhere | again] & MARK] = True
+        starts = starts[repeated[own & MARK]]
         alive = np.zeros(len(word) + length, bool)
         alive[starts] = True
-        starts = starts[(starts + 2 * length <= ends[starts]) & alive[starts + length]]
-        longer = np.zeros(len(word), np.uint64)
-        longer[starts] = mixed(mixed(values[starts]) + values[starts + length])
-        values, length = longer, 2 * length
-        found = Distinct.of(values[starts])
-    return starts, found
+        starts = starts[alive[starts + length]]  # both halves
+        starts = starts[starts + 2 * length <= ends[starts]]
+        hashes[starts] = mixed(hashes[starts] * FACTOR + hashes[starts + length])
+        length *= 2
+    return Windows(starts, hashes[starts])
 
 
 CHUNK_FIELDS = pa.schema([("part", pa.int64()), ("chunk", pa.int64()), ("place", pa.int32()), ("doc_id", pa.int64()), ("text", pa.string())])
@@ -112,8 +116,8 @@ def _elsewhere(chunk: pa.RecordBatch, words: Words, lengths: list[int], buckets:
         told.setdefault(answer["round"], {})[answer["bucket"]] = answer["answer"]
     flags: list[np.ndarray] = []
     for level in sorted(told):
-        _, found = followed(words, lengths, flags)
-        bucket, edges = cuts(found.keys, buckets)
+        keys, _ = distinct(followed(words, lengths, flags).hashes)
+        bucket, edges = cuts(keys, buckets)
         bits = [np.unpackbits(np.frombuffer(told[level][b], np.uint8), count=n) for b, n in zip(bucket.tolist(), np.diff(edges).tolist())]
         flags.append(np.concatenate(bits).astype(bool) if bits else np.zeros(0, bool))
     return flags
@@ -128,17 +132,17 @@ def _questions(lengths: list[int], level: int, buckets: int):
             answers = _elsewhere(chunk, words, lengths, buckets)
             if len(answers) < level:
                 continue
-            starts, found = followed(words, lengths, answers)
-            bucket, edges = cuts(found.keys, buckets)
+            windows = followed(words, lengths, answers)
+            keys, again = distinct(windows.hashes)
+            bucket, edges = cuts(keys, buckets)
             last = level == len(lengths) - 1
             if last:
                 ids = pc.fill_null(chunk["doc_id"], NO_ID).to_numpy()
-                first = np.empty(len(found.keys), np.int64)
-                own = np.searchsorted(words.offsets, starts[found.first], side="right") - 1
-                first[found.which[found.first]] = ids[own]
-            rows = [{"bucket": b, "part": chunk["part"][0].as_py(), "chunk": chunk["chunk"][0].as_py(),
-                     "again": not found.first.all(), "keys": (found.keys[i:j] if last else found.keys[i:j].astype(np.uint32)).tobytes(),
-                     "docs": first[i:j].tobytes() if last else None} for b, i, j in zip(bucket.tolist(), edges.tolist(), edges[1:].tolist())]
+                first = windows.starts[np.unique(windows.hashes, return_index=True)[1]]
+                docs = ids[np.searchsorted(words.offsets, first, side="right") - 1]
+            rows = [{"bucket": b, "part": chunk["part"][0].as_py(), "chunk": chunk["chunk"][0].as_py(), "again": bool(again.any()),
+                     "keys": (keys[i:j] if last else keys[i:j].astype(np.uint32)).tobytes(),
+                     "docs": docs[i:j].tobytes() if last else None} for b, i, j in zip(bucket.tolist(), edges.tolist(), edges[1:].tolist())]
             yield pa.RecordBatch.from_pylist(rows, QUESTION_FIELDS)
 
     return ask
@@ -178,8 +182,11 @@ def _kept(lengths: list[int], buckets: int, with_text: bool):
             answers = _elsewhere(chunk, words, lengths, buckets)
             covered = np.zeros(len(words.codes) + 1, np.int64)
             if len(answers) == len(lengths):
-                starts, found = followed(words, lengths, answers[:-1])
-                starts = starts[answers[-1][found.which] | ~found.first]
+                windows = followed(words, lengths, answers[:-1])
+                _, first, which = np.unique(windows.hashes, return_index=True, return_inverse=True)
+                repeated = answers[-1][which]
+                repeated |= first[which] != np.arange(len(which))
+                starts = windows.starts[repeated]
                 covered[starts] += 1
                 covered[starts + lengths[-1]] -= 1
             removed = np.cumsum(covered)[:-1] > 0

@@ -70,11 +70,20 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def text_bytes(column: pa.Array) -> np.ndarray:
+    """The bytes of all texts of a column without nulls, one after the other."""
+    _, offsets, data = column.buffers()
+    if not len(column) or data is None:
+        return np.zeros(0, np.uint8)
+    ends = np.frombuffer(offsets, np.int32)[column.offset:column.offset + len(column) + 1]
+    return np.frombuffer(data, np.uint8)[ends[0]:ends[-1]]
+
+
 def word_hashes(distinct: pa.Array) -> np.ndarray:
     """A 64-bit hash of every word, the same in every process."""
     if not len(distinct):
         return np.zeros(0, np.uint64)
-    data = np.frombuffer(b"".join(distinct.cast(pa.binary()).to_pylist()), np.uint8)
+    data = text_bytes(distinct)
     lengths = pc.binary_length(distinct).to_numpy(zero_copy_only=False).astype(np.int64)
     starts = np.cumsum(lengths) - lengths
     powers = np.full(max(1, int(lengths.max())), 0x100000001B3, np.uint64)
