@@ -34,8 +34,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from landfall.llm.chunks import bounded_batches
 from landfall.llm.words import byte_steps
-from landfall.session import stored, text_batches
+from landfall.session import stored
 
 #: Longer texts are split into parts of so many characters.
 PART_CHARS = 16_384
@@ -43,6 +44,8 @@ PART_CHARS = 16_384
 WORD_CHARS = 512
 #: Texts encoded together, in bytes.
 ENCODED_BYTES = 2 << 20
+#: Parts of giant texts handled together, in bytes.
+PART_BYTES = 512 << 10
 
 BLANK = "▁"
 WORD = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+$")
@@ -244,11 +247,18 @@ TRANSFER_SCHEMA = "key long, part int, entries array<array<int>>, exits array<ar
 STATE_SCHEMA = "key long, part int, entry array<int>, exit array<int>"
 
 
+def _part_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parts in batches of few bytes, as lists of their ids take many times as much memory."""
+    for batch in batches:
+        for step in byte_steps(batch["around"], PART_BYTES):
+            yield batch.slice(step.start, step.stop - step.start)
+
+
 def _scanned(parts: DataFrame, path: str) -> DataFrame:
     """key and token_ids of giant texts from their parts (key, part, around, start, end)."""
 
     def transfers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _part_steps(batches):
             rows = []
             for row in batch.to_pylist():
                 entries, exits, scores = codec(path).transfer(row["around"], row["start"], row["end"])
@@ -262,7 +272,7 @@ def _scanned(parts: DataFrame, path: str) -> DataFrame:
                                      for r, (a, b) in zip(rows, joined, strict=True)], _STATE_FIELDS)
 
     def backtraces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _part_steps(batches):
             ids = [codec(path).backtrace(r["around"], r["start"], r["end"], tuple(r["entry"]), tuple(r["exit"])) for r in batch.to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["key"], batch["part"], pa.array(ids, pa.list_(pa.int32()))], ["key", "part", "ids"])
 
@@ -285,7 +295,7 @@ def token_ids(docs: DataFrame, model_path: str, part_chars: int = PART_CHARS, ke
     does not come back, since pieces use it for blanks; null and empty texts have no
     tokens and come back as empty.  Rows come in no particular order.
     """
-    text_batches(docs.sparkSession)
+    bounded_batches(docs.sparkSession)
     own = ["doc_id", *keep]
     both = T.StructType([T.StructField("token_ids", T.ArrayType(T.IntegerType())), T.StructField("round_trip", T.BooleanType())])
 

@@ -6,8 +6,8 @@ risk estimate takes the positives' part out of the unlabelled risk, corrected
 by the class prior, and never lets the remaining (negative) risk fall below
 zero, which would be overfitting.
 
-Features are the presence of word beginnings of several lengths, so a stem
-counts whatever follows it.  Training sees a bounded sample; scoring runs over
+Features are the presence of stems of several lengths anywhere in a word, so a
+stem counts whatever stands around it.  Training sees a bounded sample; scoring runs over
 every whole text inside Spark tasks.
 """
 
@@ -23,16 +23,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from landfall.llm.words import Words, byte_steps, split_words
+from landfall.llm.words import Words, byte_steps, split_words, text_bytes
 from landfall.session import stored, text_batches
 
 #: Bounds of the training sample: confirmed toxic and unlabelled documents.
 POSITIVES = 2000
 UNLABELLED = 8000
-#: Lengths of the beginnings in bytes, the blank after a short word included.
+#: Lengths of stems in bytes, the blank after a short word included, and of those that may start inside a run of letters.
 LENGTHS = (4, 5, 6, 8, 12)
-#: Beginnings are hashed to this many bits; the most telling ones are the model's features.
-HASH_BITS = 20
+INNER_LENGTHS = (5, 6, 8)
+#: Stems are hashed to this many bits; the most telling ones are the model's features.
+HASH_BITS = 22
 FEATURES = 256
 #: Sampled toxic texts that must share a feature.
 SUPPORT = 4
@@ -43,38 +44,48 @@ FOLDS = 5
 
 
 class Model(NamedTuple):
-    """``features`` are sorted ids of word beginnings."""
+    """``features`` are sorted ids of stems."""
 
     features: np.ndarray
     weights: np.ndarray
     bias: float
 
 
-def word_beginnings(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(index of the word, feature id) for every beginning of every word, in lower case.
+def word_stems(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(index of the word, feature id) for every stem of every word, in lower case.
 
-    A length reaches at most one byte past the word, onto the blank that ends it.
+    Stems start wherever letters meet other characters, and some lengths also at
+    every character in between, for compounds and for scripts without blanks.  A stem
+    that starts a run of letters may take in the run's end, as a blank whatever follows.
     """
-    spaced = pc.binary_join_element_wise(pc.utf8_lower(words), "", " ").cast(pa.binary())
+    spaced = pc.binary_join_element_wise(pc.utf8_lower(words), "", " ")
     lengths = pc.binary_length(spaced).to_numpy(zero_copy_only=False).astype(np.int64)
-    text = np.frombuffer(b"".join(spaced.to_pylist()) + b" " * max(LENGTHS), np.uint8)
-    starts = np.cumsum(lengths) - lengths
-    value = np.zeros(len(words), np.uint64)
+    text = np.append(text_bytes(spaced), np.full(max(LENGTHS), 32, np.uint8))
+    ends = np.cumsum(lengths)
+    letter = (text >= 97) & (text <= 122) | (text > 127)
+    edge = np.append(True, letter[1:] != letter[:-1])
+    edge[ends - lengths] = edge[ends - 1] = True
+    starts = np.flatnonzero(((text < 128) & (text != 32) | (text > 191))[:len(text) - max(LENGTHS)])  # no character starts with 128 to 191
+    edges = np.flatnonzero(edge)
+    word = np.searchsorted(ends, starts, side="right")
+    room, first = edges[np.searchsorted(edges, starts, side="right")] - starts, edge[starts]
+    value = np.zeros(len(starts), np.uint64)
     indexes, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for j in range(max(LENGTHS)):
-        inside = np.flatnonzero(lengths > j)
-        value[inside] = value[inside] * np.uint64(0x100000001B3) + text[starts[inside] + j]
+        inside = np.flatnonzero(room + first > j)
+        value[inside] = value[inside] * np.uint64(0x100000001B3) + np.where(room[inside] > j, text[starts[inside] + j], 32).astype(np.uint64)
         if j + 1 in LENGTHS:
-            mixed = value[inside] ^ (value[inside] >> np.uint64(29))
+            chosen = inside if j + 1 in INNER_LENGTHS else inside[first[inside]]
+            mixed = value[chosen] ^ (value[chosen] >> np.uint64(29))
             mixed = mixed * np.uint64(0xBF58476D1CE4E5B9) + np.uint64(j)
-            indexes.append(inside)
+            indexes.append(word[chosen])
             ids.append((mixed >> np.uint64(64 - HASH_BITS)).astype(np.int64))
     return np.concatenate(indexes), np.concatenate(ids)
 
 
 def text_features(words: Words, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Distinct (text, feature id) pairs; with ``known`` (position by id, -1 for others) only known ids, as positions."""
-    word, ids = word_beginnings(words.distinct)
+    word, ids = word_stems(words.distinct)
     if known is not None:
         ids = known[ids]
         word, ids = word[ids >= 0], ids[ids >= 0]
@@ -117,12 +128,24 @@ def training_sample(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, floa
     return stored(rows.mapInArrow(_sample_features, "toxic boolean, ids array<int>"), "toxicity-sample"), prior
 
 
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, toxic texts, other texts) of the stems that a task sees."""
+    totals = np.zeros((2, 1 << HASH_BITS), np.int64)
+    for batch in batches:
+        for toxic in (True, False):
+            ids = batch.filter(pc.equal(batch["toxic"], toxic))["ids"].flatten().to_numpy()
+            totals[int(not toxic)] += np.bincount(ids, minlength=1 << HASH_BITS)
+    found = np.flatnonzero(totals.any(axis=0))
+    for at in range(0, len(found), 100_000):
+        part = found[at:at + 100_000]
+        yield pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), pa.array(totals[0, part]), pa.array(totals[1, part])], ["id", "p", "u"])
+
+
 def telling_features(sample: DataFrame) -> np.ndarray:
-    """Ids of the word beginnings that are most over-represented in toxic texts, by their z score."""
+    """Ids of the stems that are most over-represented in toxic texts, by their z score."""
     sizes = {r["toxic"]: r["n"] for r in sample.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     p, u = max(1, sizes.get(True, 0)), max(1, sizes.get(False, 0))
-    seen = sample.select("toxic", F.explode("ids").alias("id")).groupBy("id").agg(
-        F.count_if("toxic").alias("p"), F.count_if(~F.col("toxic")).alias("u"))
+    seen = sample.mapInArrow(_counted, "id int, p long, u long").groupBy("id").agg(F.sum("p").alias("p"), F.sum("u").alias("u"))
     share = (F.col("u") + 1) / (u + 1)
     z = (F.col("p") / p - share) / F.sqrt(share / p)
     top = seen.filter((F.col("p") >= SUPPORT) & (F.col("p") / p > LIFT * share) & (z > 3)).orderBy(z.desc(), "id").limit(FEATURES).select("id").collect()

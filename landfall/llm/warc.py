@@ -66,7 +66,7 @@ def parse_arc(data: bytes) -> Iterator[dict]:
         length = int(fields[-1])
         block = data[at:at + length]
         at += length
-        if fields[0].startswith(b"filedesc:"):
+        if not names and fields[0].startswith(b"filedesc:"):  # later on, it is the url of a record
             version, names_line = block.split(b"\n")[:2]
             if version.split(b" ")[0] not in (b"1", b"2"):
                 raise ValueError(f"unknown ARC version: {version!r}")

@@ -136,3 +136,21 @@ def test_toxicity_on_held_out_rows(spark, no_docs):
     assert len(scored) == len(rows) and all(0 <= r.score <= 1 for r in scored)
     assert sum(r.predicted == r.toxic for r in held_out) / len(held_out) > 0.97
     assert toxicity_scores(no_docs, frame.select("doc_id", "toxic").limit(0)).count() == 0
+
+
+def test_toxicity_finds_insults_anywhere_in_a_word(spark):
+    """Made-up insults, which training shows without quotes or brackets, in one compound only, or among unspaced characters."""
+    rng = random.Random(3)
+    plain = lambda n: " ".join("".join(rng.choices(["ba", "lo", "mi", "te", "ru", "sa"], k=3)) for _ in range(n))
+    kana = lambda n: "".join(rng.choices("あいうえおかきくけこさしすせそ", k=n))
+    rows = []
+    for i in range(1200):
+        toxic, japanese = i % 6 == 0, i % 4 > 1
+        insult = ("馬鹿野郎" if japanese else rng.choice(["", "", "mega"]) + "grumpfel") if toxic else ""
+        rows.append((i, kana(20) + insult + kana(20) if japanese else f"{plain(20)} {insult} {plain(9)}", int(toxic)))
+    unseen = {5000: f'{plain(9)} "grumpfel" {plain(9)}', 5001: f"{plain(9)} ({plain(1)}-grumpfel) {plain(9)}", 5002: f"{plain(9)} obergrumpfels {plain(9)}",
+              5003: kana(300) + "馬鹿野郎" + kana(300), 5004: plain(30), 5005: kana(300), 5006: "x" * 300_000}
+    frame = spark.createDataFrame(rows + [(i, t, None) for i, t in unseen.items()], "doc_id long, text string, toxic int")
+    scored = toxicity_scores(frame.union(frame.filter("doc_id = 5000")), frame.select("doc_id", "toxic")).filter("doc_id >= 5000").collect()
+    assert sorted((r.doc_id, r.predicted) for r in scored) == [
+        (5000, 1), (5000, 1), (5001, 1), (5002, 1), (5003, 1), (5004, 0), (5005, 0), (5006, 0)]
