@@ -13,7 +13,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -27,6 +27,18 @@ NEUTRAL_KEY = ["stream_topic", "stream_partition", "stream_offset"]
 PROGRESS_DIR = "_progress"
 DAY = "landing_day"
 DEAD_LETTER_KEY = RECORD_KEY
+#: Bytes in a folder name.
+LONGEST_NAME = 255
+
+
+def long_values_path(table: str) -> str:
+    """Where rows lie whose partition values are too long for a folder name; readers of the partitions pass it over."""
+    return f"{table.rstrip('/')}/_long_values"
+
+
+def has_long_values(fields: Sequence[str]) -> Column:
+    """Whether a value could make a folder name that file systems refuse: each byte may be spelled by three."""
+    return F.greatest(*[F.octet_length(f) * 3 + len(f.encode()) + 1 for f in fields], F.lit(0)) > LONGEST_NAME
 
 
 def progress_path(table: str) -> str:
@@ -66,7 +78,7 @@ def read_rows(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
 
 
 def land_raw(spark: SparkSession, log: DataFrame, table: str, app_id: str, codec: str = "zstd",
-             keep_rows: bool = False) -> Appended:
+             keep_rows: bool = False, fmt: str = "parquet") -> Appended:
     """Land every distinct non-tombstone record in the six-column raw table, laid out by day.
 
     Payloads are never parsed, so no record is rejected for its content.  What
@@ -74,7 +86,7 @@ def land_raw(spark: SparkSession, log: DataFrame, table: str, app_id: str, codec
     below offsets landed before, lands too.
     """
     written = append_new(by_day(raw_records(log), "kafka_timestamp"), table, LANDED_KEY, [DAY], codec, keep_rows=keep_rows,
-                         fixed_schema=True)
+                         fixed_schema=True, fmt=fmt)
     store_progress(log, table, app_id)
     return written
 
@@ -90,6 +102,7 @@ def land_transactions(
     codec: str = "zstd",
     keep_rows: bool = False,
     after_write: Callable[[str], None] | None = None,
+    fmt: str = "parquet",
 ) -> tuple[Appended, Appended]:
     """Land JSON records partitioned by their field values; failures become dead letters.
 
@@ -97,17 +110,22 @@ def land_transactions(
     persisted once (recomputed from the immutable log if an executor is
     lost), then split into landed rows and dead letters.  ``after_write`` is
     called with ``rows`` and ``dead_letters`` after each of the two writes;
-    progress is stored after both.
+    progress is stored after both.  Rows with a partition value too long for a
+    folder name lie in a folder beside the partitions; see :func:`read_landed_table`.
     """
     fields = list(fields)
     classified = classify_transactions(log, topics, fields).drop("_doc").persist()
     try:
-        landed = append_new(landed_rows(classified, fields), table, LANDED_KEY, fields, codec, merge_schema=True,
-                            keep_rows=keep_rows, fixed_schema=True)
+        rows, long = landed_rows(classified, fields), has_long_values(fields)
+        landed = append_new(rows.where(~long), table, LANDED_KEY, fields, codec, merge_schema=True,
+                            keep_rows=keep_rows, fixed_schema=True, fmt=fmt)
+        if not rows.where(long).isEmpty():
+            beside = append_new(rows.where(long), long_values_path(table), LANDED_KEY, (), codec, keep_rows=keep_rows, fixed_schema=True, fmt=fmt)
+            landed = Appended({"rows": landed.count + beside.count}, landed.rows.unionByName(beside.rows) if keep_rows else None)
         if after_write is not None:
             after_write("rows")
         dead = append_new(dead_letters(classified), dead_letter_table, DEAD_LETTER_KEY, (), codec,
-                          keep_rows=keep_rows, fixed_schema=True)
+                          keep_rows=keep_rows, fixed_schema=True, fmt=fmt)
         if after_write is not None:
             after_write("dead_letters")
     finally:
@@ -142,7 +160,7 @@ def land_typed(
     try:
         typed = checked.where(F.col("field").isNull()).select(
             "topic", "partition", "offset", "timestamp", *conformed_columns(F.col("doc"), fields))
-        landed = append_new(typed, table, RECORD_KEY, partition_columns, codec, merge_schema=True)
+        landed = append_new(typed, table, RECORD_KEY, partition_columns, codec, merge_schema=True, fixed_schema=True)
         letters = checked.where(F.col("field").isNotNull()).select(
             "topic", "partition", "offset", "timestamp", "value", F.col("_kind").alias("reason"), "field",
             F.lit("Serialization").alias("error_class"), F.lit("TypeConversion").alias("error_kind"))
@@ -265,9 +283,11 @@ def backfill_range(spark: SparkSession, log: DataFrame, table: str, start: str,
     ).drop(DAY)
 
 
-def read_landed_table(spark: SparkSession, table: str, fields: Sequence[str] = PARTITION_COLUMNS) -> DataFrame:
-    """Read a partitioned transactions table with partition values as text."""
-    if list(fields) == list(PARTITION_COLUMNS):
-        return spark.read.schema(LANDED_ROWS).parquet(table)
-    schema = StructType([*RAW_KAFKA_ROWS.fields, *[StructField(n, StringType(), True) for n in fields]])
-    return spark.read.schema(schema).parquet(table)
+def read_landed_table(spark: SparkSession, table: str, fields: Sequence[str] = PARTITION_COLUMNS, fmt: str = "parquet") -> DataFrame:
+    """Read a partitioned transactions table with partition values as text, rows with long values included."""
+    schema = LANDED_ROWS
+    if list(fields) != list(PARTITION_COLUMNS):
+        schema = StructType([*RAW_KAFKA_ROWS.fields, *[StructField(n, StringType(), True) for n in fields]])
+    rows = spark.read.schema(schema).format(fmt).load(table)
+    beside = long_values_path(table)
+    return rows.unionByName(spark.read.schema(schema).format(fmt).load(beside)) if path_exists(spark, beside) else rows

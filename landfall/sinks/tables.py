@@ -21,6 +21,8 @@ WRITE_MODES = {"append": "append", "overwrite": "overwrite", "error_if_exists":
 CODECS = ("gzip", "snappy", "lz4", "zstd", "uncompressed")
 # Parquet codec names Spark writes for each setting; lz4 is the standard (raw) LZ4 codec.
 SPARK_CODECS = {"gzip": "gzip", "snappy": "snappy", "lz4": "lz4_raw", "zstd": "zstd", "uncompressed": "none"}
+# The same settings under the names that ORC files know.
+ORC_CODECS = {"gzip": "zlib", "uncompressed": "none"}
 DEFAULT_MAX_RECORDS_PER_FILE = 5_000_000
 
 
@@ -52,8 +54,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def table_schema(spark: SparkSession, path: str) -> StructType | None:
-    """The union schema of an existing Parquet table, or None when there is none.
+def table_format(spark: SparkSession, name: str | None) -> str:
+    """The file format of a setting; Parquet when there is none or Spark has no source of that name."""
+    if not name:
+        return "parquet"
+    try:
+        spark.read.format(name).load(f"{shared_dir(spark)}/no-such-table")
+    except Exception as exc:  # a missing folder, if Spark knows the source
+        if "DATA_SOURCE_NOT_FOUND" in str(exc):
+            return "parquet"
+    return name
+
+
+def table_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> StructType | None:
+    """The union schema of an existing table, or None when there is none.
 
     Partition values are read as text, as they were written: type inference
     would turn ``transaction_date=2024-03-01`` into a date.
@@ -64,7 +78,7 @@ def table_schema(spark: SparkSession, path: str) -> StructType | None:
     previous = spark.conf.get(key)
     spark.conf.set(key, "false")
     try:
-        return spark.read.option("mergeSchema", "true").parquet(path).schema
+        return spark.read.option("mergeSchema", "true").format(fmt).load(path).schema
     except Exception as exc:
         if "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None
@@ -106,8 +120,9 @@ def write_table(
     overwrite_schema: bool = False,
     max_records_per_file: int = DEFAULT_MAX_RECORDS_PER_FILE,
     existing: StructType | None = None,
+    fmt: str = "parquet",
 ) -> None:
-    """Write ``df`` as a Parquet table, checking schema changes first.
+    """Write ``df`` as a table of files, checking schema changes first.
 
     Rows are rebalanced by the partition columns so each table partition is
     written by few tasks (few, large files), while adaptive execution splits
@@ -116,17 +131,18 @@ def write_table(
     spark = df.sparkSession
     spark_mode = spark_write_mode(mode)
     if existing is None and mode in ("append", "overwrite"):
-        existing = table_schema(spark, path)
+        existing = table_schema(spark, path, fmt)
     check_schema_change(existing, df.schema, mode, merge_schema, overwrite_schema)
     data = df.hint("rebalance", *partition_columns) if partition_columns else df
+    codecs = ORC_CODECS if fmt == "orc" else SPARK_CODECS
     writer = (
-        data.write.mode(spark_mode)
-        .option("compression", SPARK_CODECS.get(codec, codec))
+        data.write.mode(spark_mode).format(fmt)
+        .option("compression", codecs.get(codec, codec))
         .option("maxRecordsPerFile", max_records_per_file)
     )
     if partition_columns:
         writer = writer.partitionBy(*partition_columns)
-    writer.parquet(path)
+    writer.save(path)
 
 
 def read_back(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -158,6 +174,7 @@ def append_new(
     keep_rows: bool = False,
     metrics: dict[str, F.Column] | None = None,
     fixed_schema: bool = False,
+    fmt: str = "parquet",
 ) -> Appended:
     """Append only rows whose key the table does not hold yet: an idempotent append.
 
@@ -171,9 +188,9 @@ def append_new(
     checkpoint, so they can be returned after they are in the table.
     """
     spark = rows.sparkSession
-    existing = (rows.schema if path_exists(spark, path) else None) if fixed_schema else table_schema(spark, path)
+    existing = (rows.schema if path_exists(spark, path) else None) if fixed_schema else table_schema(spark, path, fmt)
     if existing is not None:
-        held = spark.read.schema(existing).parquet(path)
+        held = spark.read.schema(existing).format(fmt).load(path)
         if partition_columns:
             held = held.where(_touched(rows, partition_columns[0]))
         held = held.select(*key)
@@ -184,7 +201,7 @@ def append_new(
     seen = Observation()
     observed = [F.count(F.lit(1)).alias("rows"), *[c.alias(n) for n, c in (metrics or {}).items()]]
     write_table(rows.observe(seen, *observed), path, "append", partition_columns, codec, merge_schema=merge_schema,
-                existing=existing)
+                existing=existing, fmt=fmt)
     try:
         metrics = dict(seen.get)
     except Exception:
