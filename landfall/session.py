@@ -59,7 +59,7 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     """The frame written as a table in a fresh shared folder and read back, which cuts its lineage."""
     spark = frame.sparkSession
     path = run_dir(spark, name) + "/table"
-    frame.write.parquet(path)
+    frame.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
