@@ -46,18 +46,9 @@ def mixed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def encoded(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """doc_id, place in the training order (from 0) and token ids, sorted by place.
-
-    A document that the mix repeats is encoded once.  Null and empty texts have no ids.
-    """
-    rows = with_place(docs)
-    same = rows.groupBy("doc_id", F.xxhash64("text"), F.length("text")).agg(F.sort_array(F.collect_list("place")).alias("places"))
-    repeats = stored(same.filter(F.size("places") > 1).select(F.col("places")[0].alias("place"), "places"), "repeats")
-    again = repeats.select(F.explode("places").alias("later"), "place").filter("later > place").select(F.col("later").alias("place"))
-    ids = stored(token_ids(rows.join(again, "place", "left_anti"), f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model", keep=["place"]),
-                 "unsorted-ids")  # sorting reads its input twice, so the ids are not worked out again
-    places = F.explode(F.coalesce("places", F.array("place")))
-    return (ids.join(repeats, "place", "left").select("doc_id", places.alias("place"), *ids.columns[2:]).orderBy("place"))
+    """doc_id, place in the training order (from 0) and token ids, sorted by place.  Null and empty texts have no ids."""
+    ids = token_ids(with_place(docs), f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model", keep=["place"])
+    return stored(ids, "unsorted-ids").orderBy("place")  # sorting reads its input twice, so the ids are not worked out again
 
 
 STAGES = [
