@@ -39,6 +39,8 @@ FEATURES = 256
 SUPPORT = 4
 #: How much more often than in unlabelled texts a feature must appear in toxic ones.
 LIFT = 4
+#: Text handled together, in bytes: its stems take a hundred times as much memory.
+STEP_BYTES = 1 << 20
 #: Folds of the labelled rows by crc32 of the id; fold 0 is held out.
 FOLDS = 5
 
@@ -87,7 +89,7 @@ def text_features(words: Words, known: np.ndarray | None = None) -> tuple[np.nda
     """Distinct (text, feature id) pairs; with ``known`` (position by id, -1 for others) only known ids, as positions."""
     word, ids = word_stems(words.distinct)
     if known is not None:
-        ids = known[ids]
+        ids = known[ids].astype(np.int64)
         word, ids = word[ids >= 0], ids[ids >= 0]
     order = np.argsort(word, kind="stable")
     word, ids = word[order], ids[order]
@@ -105,7 +107,7 @@ def text_features(words: Words, known: np.ndarray | None = None) -> tuple[np.nda
 
 def _sample_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for step in byte_steps(batch["text"], 4 << 20):
+        for step in byte_steps(batch["text"], STEP_BYTES):
             part = batch.slice(step.start, step.stop - step.start)
             text, ids = text_features(split_words(part["text"]))
             ends = np.searchsorted(text, np.arange(len(part) + 1))
@@ -130,15 +132,16 @@ def training_sample(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, floa
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(id, toxic texts, other texts) of the stems that a task sees."""
-    totals = np.zeros((2, 1 << HASH_BITS), np.int64)
+    totals = np.zeros((2, 1 << HASH_BITS), np.int32)
     for batch in batches:
         for toxic in (True, False):
             ids = batch.filter(pc.equal(batch["toxic"], toxic))["ids"].flatten().to_numpy()
-            totals[int(not toxic)] += np.bincount(ids, minlength=1 << HASH_BITS)
+            ids, counts = np.unique(ids, return_counts=True)
+            totals[int(not toxic), ids] += counts.astype(np.int32)
     found = np.flatnonzero(totals.any(axis=0))
     for at in range(0, len(found), 100_000):
         part = found[at:at + 100_000]
-        yield pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), pa.array(totals[0, part]), pa.array(totals[1, part])], ["id", "p", "u"])
+        yield pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), pa.array(totals[0, part], pa.int64()), pa.array(totals[1, part], pa.int64())], ["id", "p", "u"])
 
 
 def telling_features(sample: DataFrame) -> np.ndarray:
@@ -154,8 +157,8 @@ def telling_features(sample: DataFrame) -> np.ndarray:
 
 def positions(features: np.ndarray) -> np.ndarray:
     """Position of each id among the features, -1 for other ids."""
-    known = np.full(1 << HASH_BITS, -1, np.int64)
-    known[features] = np.arange(len(features))
+    known = np.full(1 << HASH_BITS, -1, np.int16)
+    known[features] = np.arange(len(features), dtype=np.int16)
     return known
 
 
@@ -216,7 +219,7 @@ def toxicity_score(text: str, model: Model) -> Column:
         known = positions(model.features)
         for texts in batches:
             totals = [np.zeros(0)]
-            for step in byte_steps(texts):
+            for step in byte_steps(texts, STEP_BYTES):
                 part = texts[step]
                 text, found = text_features(split_words(part), known)
                 totals.append(model.bias + np.bincount(text, model.weights[found], minlength=len(part)))
