@@ -48,7 +48,9 @@ def mixed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 def encoded(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """doc_id, place in the training order (from 0) and token ids, sorted by place.  Null and empty texts have no ids."""
     ids = token_ids(with_place(docs), f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model", keep=["place"])
-    return stored(ids, "unsorted-ids").orderBy("place")  # sorting reads its input twice, so the ids are not worked out again
+    # Ids below 32,768 are sent in half the bytes.  Sorting reads its input twice, so the ids are stored instead of worked out again.
+    short = stored(ids.withColumn("token_ids", F.col("token_ids").cast("array<smallint>")), "unsorted-ids")
+    return short.orderBy("place").withColumn("token_ids", F.col("token_ids").cast("array<int>"))
 
 
 STAGES = [
