@@ -23,8 +23,12 @@ ERROR_POLICY = [
 ]
 
 
+def _trimmed(col: Column) -> Column:
+    return F.regexp_replace(col, r"(?U)^\s+|\s+$", "")
+
+
 def _norm(col: Column) -> Column:
-    return F.lower(F.regexp_replace(col, r"(?U)^\s+|\s+$", ""))
+    return F.lower(_trimmed(col))
 
 
 def _rule_matches(error_class: Column, error_kind: Column, cls: str, kinds: list[str] | None) -> Column:
@@ -54,7 +58,7 @@ def canonical_kind(error_class: Column, error_kind: Column) -> Column:
     for cls, kinds, *_ in ERROR_POLICY:
         if kinds is None:
             cond = _rule_matches(error_class, error_kind, cls, None)
-            value = F.trim(error_kind)
+            value = _trimmed(error_kind)
             out = F.when(cond, value) if out is None else out.when(cond, value)
             continue
         for kind in kinds:
