@@ -48,9 +48,12 @@ def mixed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 def encoded(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """doc_id, place in the training order (from 0) and token ids, sorted by place.  Null and empty texts have no ids."""
     ids = token_ids(with_place(docs), f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model", keep=["place"])
-    # Ids below 32,768 are sent in half the bytes.  Sorting reads its input twice, so the ids are stored instead of worked out again.
-    short = stored(ids.withColumn("token_ids", F.col("token_ids").cast("array<smallint>")), "unsorted-ids")
-    return short.orderBy("place").withColumn("token_ids", F.col("token_ids").cast("array<int>"))
+    # Ids below 32,768 are sent in half the bytes.
+    short = ids.withColumn("token_ids", F.col("token_ids").cast("array<smallint>"))
+    # Places have no gaps, so each range of them is known without a first look at the rows.
+    ranges, rows = int(spark.conf.get("spark.sql.shuffle.partitions")), max(docs.count(), 1)
+    dealt = short.repartitionById(ranges, F.floor(F.col("place") * ranges / rows).cast("int")).sortWithinPartitions("place")
+    return dealt.withColumn("token_ids", F.col("token_ids").cast("array<int>"))
 
 
 STAGES = [
