@@ -221,3 +221,16 @@ def produce_rate(listing: DataFrame) -> DataFrame:
         added.cast("long").alias("offsets_added"),
         (added / hours).alias("per_hour"),
     )
+
+
+def restated_amounts(transactions: DataFrame) -> DataFrame:
+    """How the amount of each transaction date and currency grew from one day of logging to the next.
+
+    ``known_on`` is the UTC day on which records were logged.  Only sums per
+    day are put in order, so a currency with most of the records is no burden.
+    """
+    added = transactions.groupBy("transaction_date", "currency", F.to_date("timestamp").alias("known_on")).agg(
+        F.count(F.lit(1)).alias("added_transactions"), F.sum("amount").cast("decimal(38,2)").alias("added_amount"))
+    until = Window.partitionBy("transaction_date", "currency").orderBy("known_on").rowsBetween(Window.unboundedPreceding, 0)
+    return added.select("*", F.sum("added_transactions").over(until).alias("total_transactions"),
+                        F.sum("added_amount").over(until).cast("decimal(38,2)").alias("total_amount"))

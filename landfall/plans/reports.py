@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from landfall.operators import audits, monitoring, offsets, payload, profiling, records, schema
+from landfall.operators import audits, disclosure, monitoring, offsets, payload, profiling, records, schema
 from landfall.operators.scans import offset_chunk, ordered_rank
 from landfall.session import prepare
 from landfall.sources.tables import read_partitions, read_table
@@ -357,3 +357,15 @@ def stream_config_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def register_landed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalog identifier, catalog and location of each configured table."""
     return schema.table_identifiers(_read(spark, tables_dir, "stream_configs"))
+
+
+def account_disclosure(spark: SparkSession, tables_dir: str, account: str = "AC-9900000001") -> DataFrame:
+    """Every record of the topic log and the shard export that concerns one account."""
+    return disclosure.account_records(_read(spark, tables_dir, "topic_log"), _read(spark, tables_dir, "shard_records"), account)
+
+
+def restated_daily_amounts(spark: SparkSession, tables_dir: str, stream: str = TYPED_STREAM, version: int = 1) -> DataFrame:
+    """Per transaction date and currency, what each day of logging added to the amount, and the total known by then."""
+    fields = schema.load_declared(spark, _read(spark, tables_dir, "declared_fields"), stream, version)
+    log = _read(spark, tables_dir, "topic_log").where(F.col("topic") == TRANSACTIONS)
+    return monitoring.restated_amounts(schema.conforming_records(log.where(F.col("timestampType") != -1), fields))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from landfall.operators.payload import PARTITION_COLUMNS, classify_transactions, dead_letters, landed_rows
+from landfall.operators.ranges import joined_ranges, offset_ranges, outside_ranges
 from landfall.operators.records import neutral_records, raw_records, shard_neutral_rows
 from landfall.sinks.tables import SPARK_CODECS, Appended, append_new, path_exists, write_table
 from landfall.sources.schemas import LANDED_ROWS, NEUTRAL_ROWS, RAW_KAFKA_ROWS
@@ -25,6 +26,8 @@ from landfall.sources.tables import LANDED_KEY, RECORD_KEY
 
 NEUTRAL_KEY = ["stream_topic", "stream_partition", "stream_offset"]
 PROGRESS_DIR = "_progress"
+RANGES_DIR = "_offset_ranges"
+SETTLED = "topic string, partition int, first_offset long, last_offset long, run string"
 DAY = "landing_day"
 DEAD_LETTER_KEY = RECORD_KEY
 #: Bytes in a folder name.
@@ -185,12 +188,13 @@ def shard_progress(rows: DataFrame) -> DataFrame:
 
 
 def land_shards(spark: SparkSession, shards: DataFrame, table: str, codec: str = "zstd",
-                after: DataFrame | None = None, keep_rows: bool = False) -> Appended:
+                after: DataFrame | None = None, keep_rows: bool = False, after_write: Callable[[str], None] | None = None) -> Appended:
     """Land exported shard records in the broker-neutral table, each record once.
 
     ``after`` optionally holds the last sequence number landed per shard
     (``stream_name``, ``shard_id``, ``sequence_number``); only newer records
-    are landed.  The highest sequence number per shard is stored with the rows.
+    are landed.  The highest sequence number per shard is stored after the
+    rows; ``after_write`` is called with ``rows`` in between.
     """
     rows = shard_neutral_rows(shards)
     if after is not None:
@@ -205,13 +209,12 @@ def land_shards(spark: SparkSession, shards: DataFrame, table: str, codec: str =
             .where(F.col("_after").isNull() | newer).drop("_after")
     written = append_new(by_day(rows, "message_timestamp"), table, NEUTRAL_KEY, [DAY], codec, keep_rows=keep_rows,
                          fixed_schema=True)
-    positions = spark.read.schema(NEUTRAL_ROWS).parquet(table).select(
-        "stream_topic", "stream_partition", "stream_offset")
+    if after_write is not None:
+        after_write("rows")
+    positions = shards.select("stream_name", "shard_id", "sequence_number")
     if after is not None:
-        positions = positions.unionByName(after.select(
-            F.col("stream_name").alias("stream_topic"), F.col("shard_id").alias("stream_partition"),
-            F.col("sequence_number").alias("stream_offset")))
-    shard_progress(positions).write.mode("append").parquet(progress_path(table))
+        positions = positions.unionByName(after.select(*positions.columns))
+    shard_progress(positions.toDF("stream_topic", "stream_partition", "stream_offset")).write.mode("append").parquet(progress_path(table))
     return written
 
 
@@ -239,6 +242,35 @@ def catch_up(spark: SparkSession, log: DataFrame, table: str, dead_letter_table:
     return landed.rows
 
 
+def land_unsettled(spark: SparkSession, log: DataFrame, table: str, dead_letter_table: str, topic: str, app_id: str,
+                   run: str, fields: Sequence[str] = PARTITION_COLUMNS, codec: str = "zstd") -> tuple[Appended, Appended]:
+    """Land the records of ``topic`` that no earlier run settled, and remember them as offset ranges.
+
+    A record is settled when it has landed, was set aside as a dead letter, or
+    is a tombstone.  Earlier runs' ranges leave their records out before any
+    payload is parsed, and a record that arrives late lies in none of them.
+    The ranges are stored after both writes under the name ``run``; a run that
+    stops before that is made up for by the next one, whose writes skip what
+    the tables hold.
+    """
+    pending, stored = log.where(F.col("topic") == F.lit(topic)), f"{table.rstrip('/')}/{RANGES_DIR}"
+    if path_exists(spark, stored):
+        pending = outside_ranges(pending, spark.read.schema(SETTLED).parquet(stored))
+    if pending.isEmpty():
+        return Appended({}, None), Appended({}, None)
+    written = land_transactions(spark, pending, table, dead_letter_table, [topic], app_id, fields, codec)
+    offset_ranges(pending).withColumn("run", F.lit(run)).write.mode("append").parquet(stored)
+    return written
+
+
+def settled_ranges(spark: SparkSession, table: str, runs: Sequence[str] = ()) -> DataFrame:
+    """Longest ranges of settled offsets, with a column ``<run>_records`` for each run asked for: how many of them it settled."""
+    ranges = spark.read.schema(SETTLED).parquet(f"{table.rstrip('/')}/{RANGES_DIR}")
+    length = F.col("last_offset") - F.col("first_offset") + 1
+    counts = {f"{run}_records": F.when(F.col("run") == run, length).otherwise(0) for run in runs}
+    return joined_ranges(ranges.withColumns(counts) if counts else ranges, list(counts))
+
+
 def backfill_range(spark: SparkSession, log: DataFrame, table: str, start: str, end: str,
                    codec: str = "zstd", staging: str | None = None) -> DataFrame:
     """Re-land records with a record time in ``[start, end)`` into a day-laid-out raw table.
