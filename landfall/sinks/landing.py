@@ -146,6 +146,7 @@ def land_typed(
     fields: Sequence,
     partition_columns: Sequence[str] = (),
     codec: str = "zstd",
+    merge_schema: bool | None = None,
 ) -> tuple[Appended, Appended]:
     """Land JSON object records in their declared types; violating records become dead letters.
 
@@ -153,6 +154,10 @@ def land_typed(
     A record conforms when no declared field is missing while required, of
     the wrong JSON kind, or out of range; the rest are dead letters of class
     Serialization / TypeConversion naming the first violating field.
+
+    A table whose declared schema changes over time needs ``merge_schema``:
+    True lets it gain fields, also inside structs, lists and maps, where older
+    rows then hold NULL; False refuses such records before anything is written.
     """
     from landfall.operators.profiling import json_objects
     from landfall.operators.schema import conformance, conformed_columns
@@ -163,7 +168,8 @@ def land_typed(
     try:
         typed = checked.where(F.col("field").isNull()).select(
             "topic", "partition", "offset", "timestamp", *conformed_columns(F.col("doc"), fields))
-        landed = append_new(typed, table, RECORD_KEY, partition_columns, codec, merge_schema=True, fixed_schema=True)
+        landed = append_new(typed, table, RECORD_KEY, partition_columns, codec, merge_schema=merge_schema is not False,
+                            fixed_schema=merge_schema is None)
         letters = checked.where(F.col("field").isNotNull()).select(
             "topic", "partition", "offset", "timestamp", "value", F.col("_kind").alias("reason"), "field",
             F.lit("Serialization").alias("error_class"), F.lit("TypeConversion").alias("error_kind"))

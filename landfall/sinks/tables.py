@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from landfall.session import shared_dir
 
@@ -87,13 +87,28 @@ def table_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> Struct
         spark.conf.set(key, previous)
 
 
+def members(data_type: DataType, path: str = "") -> dict[str, str]:
+    """The type name of every field by its path, with those inside structs, lists and maps, such as ``lines.element.price``."""
+    if isinstance(data_type, StructType):
+        inner = [(f.name, f.dataType) for f in data_type.fields]
+    elif isinstance(data_type, ArrayType):
+        inner = [("element", data_type.elementType)]
+    elif isinstance(data_type, MapType):
+        inner = [("key", data_type.keyType), ("value", data_type.valueType)]
+    else:
+        return {path: data_type.simpleString()}
+    out = {path: data_type.typeName()} if path else {}
+    for name, inside in inner:
+        out |= members(inside, f"{path}.{name}" if path else name)
+    return out
+
+
 def check_schema_change(existing: StructType | None, incoming: StructType, mode: str,
                         merge_schema: bool, overwrite_schema: bool) -> None:
     """Refuse, before writing, schema changes the table settings do not allow."""
     if existing is None:
         return
-    old = {f.name: f.dataType for f in existing.fields}
-    new = {f.name: f.dataType for f in incoming.fields}
+    old, new = members(existing), members(incoming)
     changed = sorted(n for n in new if n in old and old[n] != new[n])
     added = sorted(n for n in new if n not in old)
     removed = sorted(n for n in old if n not in new)
