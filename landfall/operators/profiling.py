@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.functions.jsonvalue import field, json_kind, parse_strict, variant_kind
+from landfall.functions.jsonvalue import computed_once, field, json_kind, parse_strict, variant_kind
 from landfall.functions.text import lossy_text
 from landfall.operators.records import drop_tombstones
 from landfall.operators.scans import offset_levels, running_max_before
@@ -112,12 +112,8 @@ def json_objects(log: DataFrame, *columns: str) -> DataFrame:
 
 def parsed_objects(records: DataFrame) -> DataFrame:
     """Rows whose payload is a valid JSON object, copies included, with ``doc`` (VARIANT)."""
-    return (
-        drop_tombstones(records).withColumn("_text", lossy_text(F.col("value")))
-        .withColumn("doc", parse_strict(F.col("_text")))
-        .where(F.col("doc").isNotNull() & (json_kind(F.col("_text")) == "object"))
-        .drop("_text")
-    )
+    texts = drop_tombstones(records).withColumn("_text", lossy_text(F.col("value"))).where(json_kind(F.col("_text")) == "object")
+    return computed_once(texts, "doc", parse_strict(F.col("_text"))).where(F.col("doc").isNotNull()).drop("_text")
 
 
 def top_level_fields(doc) -> F.Column:
