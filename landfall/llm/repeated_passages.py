@@ -34,12 +34,15 @@ from landfall.session import text_batches
 #: Bytes of a passage and of an anchor.
 PASSAGE = 50
 ANCHOR = 20
-#: Texts scanned together, in bytes; positions within must fit POSITION_BITS.
-SCAN_BYTES = 4 << 20
+#: Texts scanned together, in bytes; a scan needs about 80 times as much memory, and positions within must fit POSITION_BITS.
+SCAN_BYTES = 1 << 19
 POSITION_BITS = 32
 #: Anchors, or bytes of stretches, that a task gathers before it settles and sends them.
-GATHERED = 3_000_000
+GATHERED = 1_500_000
 STRETCH_BYTES = 48 << 20
+#: Bytes of text per bucket of anchors, and of compressed stretches that a task looks up together.
+BUCKET_BYTES = 16 << 20
+PART_BYTES = 3 << 20
 
 
 def stretches(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -185,7 +188,8 @@ def _candidates(buckets: int):
 
     def send(seen: dict[bytes, list]) -> Iterator[pa.RecordBatch]:
         dealt = defaultdict(list)
-        for stretch, places in seen.items():
+        while seen:  # what is dealt out is let go
+            stretch, places = seen.popitem()
             lead = min(doc_id for _, doc_id, _ in places)
             for hashed, doc_id, begin in places:
                 dealt[hashed % buckets].append((len(stretch), doc_id, begin, None) if doc_id > lead else (hashed, doc_id, begin, stretch))
@@ -269,8 +273,35 @@ class SuffixLevels:
 REPEAT_FIELDS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
 
 
-def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, start, end) of repeated bytes among the stretches of some anchors.
+def anchor_parts(tables: list[bytes], buckets: int) -> Iterator[pa.Table]:
+    """The rows of a bucket's compressed tables in parts, all rows of an anchor in one, so that only a part is unpacked at a time."""
+    parts = -(-sum(map(len, tables)) // PART_BYTES)
+    for part in range(parts):
+        rows = []
+        for packed in tables:
+            table = pa.ipc.open_stream(packed).read_all()
+            # Rows of one bucket agree in the remainder, so the quotient tells their anchors apart.
+            rows.append(table.filter(pa.array(table["anchor"].to_numpy() // buckets % parts == part)) if parts > 1 else table)
+        yield pa.concat_tables(rows)
+
+
+def _look_up(buckets: int):
+    """(doc_id, start, end) of repeated bytes among the stretches of some anchors."""
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        dealt = defaultdict(list)
+        for batch in batches:
+            for bucket, packed in zip(batch["bucket"].to_pylist(), batch["stretches"].to_pylist()):
+                dealt[bucket].append(packed)
+        while dealt:
+            for part in anchor_parts(dealt.popitem()[1], buckets):
+                yield from _repeats(part)
+
+    return look_up
+
+
+def _repeats(stretches_of_anchors: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Repeated bytes among all stretches of some anchors.
 
     Documents are taken in the order of their ids.  A stretch seen before is a repeat as a whole.  Others are compared string by
     string, as soon as their anchor has a second surrounding.
@@ -278,12 +309,8 @@ def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     levels = SuffixLevels()
     seen: dict[bytes, int] = {}
     alone: dict[int, tuple | None] = {}
-    tables = [pa.ipc.open_stream(t).read_all() for batch in batches for t in batch["stretches"].to_pylist()]
-    if not tables:
-        return
-    ordered = pa.concat_tables(tables).sort_by([("doc_id", "ascending"), ("start", "ascending")])
-    del tables
-    for batch in ordered.to_batches(max_chunksize=20_000):
+    ordered = stretches_of_anchors.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+    for batch in ordered.to_batches(max_chunksize=8_000):
         found, compared = [], []
         for anchor, doc, start, stretch in zip(*(batch[c].to_pylist() for c in STRETCH_FIELDS.names)):
             if stretch is None:
@@ -349,6 +376,12 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(rows, RESULT_FIELDS)
 
 
+def bucket_count(texts: DataFrame) -> int:
+    """As many buckets as Spark has shuffle partitions, or more where these would grow too large for a task's memory."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // BUCKET_BYTES))
+
+
 def without_repeated_passages(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: doc_id, n_bytes, n_removed, n_spans, kept_sha256 and kept_text.
 
@@ -359,14 +392,14 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     and is compared with nothing, and rows that repeat a doc_id are one document.
     """
     text_batches(docs.sparkSession)
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select("doc_id", "text").filter("doc_id is not null")
+    buckets = bucket_count(texts)
     shared = (texts.mapInArrow(_anchors(buckets), PAIR_SCHEMA).repartition(buckets, "bucket")
               .mapInArrow(_shared_anchors(buckets), PAIR_SCHEMA).repartition(buckets, "bucket")
               .mapInArrow(_keys_by_document, "doc_id long, keys binary"))
     repeats = (texts.join(shared, "doc_id", "left").filter("keys is not null")
                .mapInArrow(_candidates(buckets), "bucket int, stretches binary").repartition(buckets, "bucket")
-               .mapInArrow(_look_up, "doc_id long, start long, end long")
+               .mapInArrow(_look_up(buckets), "doc_id long, start long, end long")
                .groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
     unnamed = docs.select("doc_id", "text").filter("doc_id is null").withColumn("spans", F.lit(None).cast("array<struct<start:long,end:long>>"))
     return texts.join(repeats, "doc_id", "left").unionByName(unnamed).mapInArrow(

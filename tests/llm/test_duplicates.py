@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from landfall.llm import exact_dedup
+from landfall.llm import exact_dedup, repeated_passages
 from landfall.llm.components import connected_components
 from landfall.llm.exact_dedup import exact_duplicates
 from landfall.llm.jaccard_join import near_duplicates
@@ -68,6 +68,29 @@ def test_repeated_passages(docs, texts):
             sum(gone), len(re.findall(b"\1+", bytes(gone))), hashlib.sha256(kept).hexdigest()), row.doc_id
 
 
+def test_repeated_passages_in_small_steps(monkeypatch, spark, docs):
+    want = sorted(without_repeated_passages(docs).collect())
+    monkeypatch.setattr(repeated_passages, "BUCKET_BYTES", 4000)
+    assert repeated_passages.bucket_count(docs) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted(without_repeated_passages(docs).collect()) == want
+
+
+def test_anchors_are_unpacked_in_parts(monkeypatch):
+    import pyarrow as pa
+
+    fields = repeated_passages.STRETCH_FIELDS
+    rows = [{"anchor": 3 + 8 * (i % 50), "doc_id": i, "start": 0, "stretch": b"made up %d" % i} for i in range(1000)]
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, fields) as writer:
+        writer.write_batch(pa.RecordBatch.from_pylist(rows, fields))
+    tables = [sink.getvalue().to_pybytes()] * 2
+    monkeypatch.setattr(repeated_passages, "PART_BYTES", len(tables[0]) // 4)
+    parts = [part.to_pylist() for part in repeated_passages.anchor_parts(tables, 8)]
+    assert max(map(len, parts)) <= 300
+    assert sorted(r["doc_id"] for p in parts for r in p) == sorted([*range(1000)] * 2)
+    assert sum(len({r["anchor"] for r in p}) for p in parts) == 50
+
+
 @pytest.mark.parametrize("operator", [exact_duplicates, near_duplicates, without_repeated_passages])
 def test_empty_table(no_docs, operator):
     assert operator(no_docs).count() == 0
