@@ -101,3 +101,14 @@ def test_register_table_by_name(spark):
     register_table(spark, "landfall_registered_test", path)
     assert spark.sql("SELECT count(*) FROM landfall_registered_test").first()[0] == 5
     assert os.path.isdir(path)
+
+
+def test_digest_tells_tables_apart_without_a_shuffle_of_rows(spark):
+    from landfall.sinks.tables import rows_digest
+
+    def digest(*rows):
+        return rows_digest(spark.createDataFrame(rows, "a string, b string, n int"))
+
+    rows = [("x", None, 1), (None, "x", 1), ("y", "", 2), ("y", "", 2)]
+    assert digest(*rows) == digest(*reversed(rows))
+    assert len({digest(*rows), digest(*rows[:3]), digest(*rows[:3], rows[0]), digest(rows[0], *rows[:1], *rows[2:]), digest(*rows[:3], ("y", None, 2))}) == 5
