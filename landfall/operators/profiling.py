@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.jsonvalue import computed_once, field, json_kind, parse_strict, variant_kind
@@ -81,6 +81,19 @@ def payload_size_quantiles(log: DataFrame, accuracy: int = 10000) -> DataFrame:
         )
 
 
+def records_by_content(rows: DataFrame, content: Column) -> DataFrame:
+    """Per topic, every ``content`` and how many records have it, each record once.
+
+    Copies are dropped with two 64-bit hashes in place of the content, so memory
+    and shuffles grow with the number of records and not with what they hold.
+    """
+    marks = ["_first", "_second"]
+    found = rows.select(*RECORD_KEY, content.alias("content")).withColumns(
+        {mark: F.xxhash64(F.lit(seed), F.col("content")) for seed, mark in enumerate(marks)})
+    counts = found.select(*RECORD_KEY, *marks).distinct().groupBy("topic", *marks).agg(F.count(F.lit(1)).alias("records"))
+    return found.select("topic", *marks, "content").distinct().join(counts, ["topic", *marks]).select("topic", "content", "records")
+
+
 def header_inventory(log: DataFrame) -> DataFrame:
     """Per topic and header key: records, NULL values, repeats and distinct values."""
     coords = ["topic", "partition", "offset"]
@@ -123,13 +136,14 @@ def top_level_fields(doc) -> F.Column:
 
 def payload_field_inventory(log: DataFrame) -> DataFrame:
     """Per topic: top-level JSON fields, their JSON types and record counts."""
-    objects = parsed_objects(log)
-    totals = objects.select(*RECORD_KEY).distinct().groupBy("topic").agg(F.count(F.lit(1)).alias("object_records"))
-    fields = objects.select(*RECORD_KEY, F.explode(top_level_fields(F.col("doc"))).alias("field", "_v")).select(
-        *RECORD_KEY, "field", variant_kind(F.col("_v")).alias("json_type")
-    ).distinct()  # a record's copies name the same fields
-    counts = fields.groupBy("topic", "field", "json_type").agg(F.count(F.lit(1)).alias("records"))
-    return counts.join(totals, "topic")
+    fields = F.transform(F.map_entries(top_level_fields(F.col("doc"))),
+                         lambda e: F.struct(e["key"].alias("field"), variant_kind(e["value"]).alias("json_type")))
+    # An entry without a name stands for the record itself, so that objects without fields count, too.
+    record = F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit(None).cast("string").alias("json_type")))
+    counts = records_by_content(parsed_objects(log), F.concat(record, F.coalesce(fields, F.array()))).select(
+        "topic", "records", F.inline("content")).groupBy("topic", "field", "json_type").agg(F.sum("records").alias("records"))
+    objects = F.max(F.when(F.col("field").isNull(), F.col("records"))).over(Window.partitionBy("topic"))
+    return counts.withColumn("object_records", objects).where(F.col("field").isNotNull())
 
 
 def schema_drift_report(log: DataFrame, pairs: Sequence[tuple[str, Sequence[str], Sequence[str]]]) -> DataFrame:
@@ -244,6 +258,7 @@ __all__ = [
     "partition_skew",
     "payload_field_inventory",
     "payload_size_quantiles",
+    "records_by_content",
     "schema_drift_report",
     "top_level_fields",
     "topic_compaction_view",
