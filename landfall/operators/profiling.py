@@ -96,20 +96,19 @@ def records_by_content(rows: DataFrame, content: Column) -> DataFrame:
 
 def header_inventory(log: DataFrame) -> DataFrame:
     """Per topic and header key: records, NULL values, repeats and distinct values."""
-    coords = ["topic", "partition", "offset"]
-    entries = distinct_records(log, "headers").select(
-        *coords, F.explode(F.coalesce(F.col("headers"), F.array())).alias("h")
-    ).select(*coords, F.col("h.key").alias("header_key"), F.col("h.value").alias("value"))
-    per_record = entries.groupBy(*coords, "header_key").agg(
-        F.count(F.lit(1)).alias("_entries"), F.count_if(F.col("value").isNull()).alias("_nulls")
-    )
-    counts = per_record.groupBy("topic", "header_key").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.sum("_nulls").cast("long").alias("null_values"),
-        F.count_if(F.col("_entries") > 1).alias("repeated"),
+    headers = F.coalesce(F.col("headers"), F.array())
+    entries = F.transform(headers, lambda h: F.struct(h["key"].alias("header_key"), h["value"].isNull().alias("empty")))
+    per_key = records_by_content(log, entries).select(
+        "topic", "content", "records", F.explode(F.array_distinct(F.col("content.header_key"))).alias("header_key")
+    ).withColumn("_entries", F.filter("content", lambda e: e["header_key"].eqNullSafe(F.col("header_key"))))
+    counts = per_key.groupBy("topic", "header_key").agg(
+        F.sum("records").alias("records"),
+        F.sum(F.col("records") * F.size(F.filter("_entries", lambda e: e["empty"]))).alias("null_values"),
+        F.sum(F.when(F.size("_entries") > 1, F.col("records")).otherwise(0)).alias("repeated"),
     )
     distinct_values = (
-        entries.where(F.col("value").isNotNull()).select("topic", "header_key", "value").distinct()
+        log.select("topic", F.explode(headers).alias("h")).select("topic", F.col("h.key").alias("header_key"), F.col("h.value").alias("value"))
+        .where(F.col("value").isNotNull()).distinct()
         .groupBy("topic", "header_key").agg(F.count(F.lit(1)).alias("distinct_values"))
     )
     return counts.join(distinct_values, ["topic", "header_key"], "left").select(
