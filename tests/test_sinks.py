@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from landfall.session import run_dir
-from landfall.sinks.tables import SchemaChangeRefused, codec_for, compact_table, register_table, write_table
+from landfall.sinks.tables import SchemaChangeRefused, by_slot, codec_for, compact_table, register_table, write_table
 
 
 def _files(path):
@@ -78,6 +78,20 @@ def test_compression_switch():
         codec_for(True, "brotli")
 
 
+def test_compaction_shuffles_rows_once(spark):
+    table = spark.range(100).select((F.col("id") % 3).cast("string").alias("p"), "id")
+    plan = spark.createDataFrame([("0", 1), ("1", 2), ("2", 1)], "p string, _slots int")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        dealt = by_slot(table, plan, ["p"])
+        steps = dealt._jdf.queryExecution().sparkPlan().toString()
+        assert "BroadcastHashJoin" in steps and "SortMergeJoin" not in steps
+        assert sorted(r.id for r in dealt.collect()) == list(range(100))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_compaction_keeps_rows_and_reduces_files(spark):
     path = f"{run_dir(spark, 'compact-test')}/t"
     df = spark.range(2000).select(
